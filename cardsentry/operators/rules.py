@@ -31,6 +31,9 @@ from cardsentry.functions.verdict import high_value, verdict_columns
 
 _HELPERS = ("_located", "_s0", "_s", "_ctx", "_prev_in", "_carry")
 
+# Slice number of saved state: before every slice of real events.
+SEED_SLICE = -(2**62)
+
 
 def attach_history(
     events: DataFrame,
@@ -42,6 +45,7 @@ def attach_history(
     context_ms: int | None = None,
     window_events_ms: int | None = None,
     dedupe_on: str | None = None,
+    seed_locations: DataFrame | None = None,
 ) -> DataFrame:
     """Adds per-event history columns.
 
@@ -54,6 +58,11 @@ def attach_history(
     at or before this one with a clock of at least ``t - window_events_ms``.
     ``dedupe_on``: a column whose repeated values are copies of one event;
     copies are removed after the shuffle, so no extra exchange is needed.
+
+    Saved state from an earlier run can seed the history: rows with a true
+    ``_seed`` column count as earlier events for the lags but are never
+    located and never returned, and ``seed_locations`` (``key, t, lat, lon``)
+    gives each key a located event before all of its own.
     """
     if context_ms is None:
         context_ms = cfg.freq_window_ms if cfg.freq_on else 0
@@ -63,7 +72,9 @@ def attach_history(
     t = F.col(clock)
     lat, lon = F.col("latitude"), F.col("longitude")
 
-    x = events.withColumn("_located", lat.isNotNull() & lon.isNotNull()).withColumn(
+    seeded = "_seed" in events.columns
+    not_seed = ~F.col("_seed") if seeded else F.lit(True)
+    x = events.withColumn("_located", lat.isNotNull() & lon.isNotNull() & not_seed).withColumn(
         "_s0", F.floor(t / F.lit(slice_ms)).cast("long")
     )
     if context_ms > 0:
@@ -96,6 +107,19 @@ def attach_history(
         .groupBy(key, "_s")
         .agg(F.max(F.struct(t.alias("t"), *[F.col(c).alias(f"o{i}") for i, c in enumerate(order)], lat.alias("lat"), lon.alias("lon"))).alias("_last"))
     )
+    if seed_locations is not None:
+        order_types = dict(events.dtypes)
+        seeds = seed_locations.select(
+            F.col(key),
+            F.lit(SEED_SLICE).cast("long").alias("_s"),
+            F.struct(
+                F.col("t").cast("long").alias("t"),
+                *[F.lit(None).cast(order_types[c]).alias(f"o{i}") for i, c in enumerate(order)],
+                F.col("lat").cast("double").alias("lat"),
+                F.col("lon").cast("double").alias("lon"),
+            ).alias("_last"),
+        )
+        last_of_slice = last_of_slice.unionByName(seeds)
     w_slices = Window.partitionBy(key).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     carry = last_of_slice.select(
         key,
@@ -106,11 +130,11 @@ def attach_history(
     )
 
     out = (
-        h.where(~F.col("_ctx"))
+        h.where(~F.col("_ctx") & not_seed)
         .join(carry, [key, "_s"], "left")
         .withColumn("_prev", F.when(F.col("_located"), F.coalesce(F.col("_prev_in"), F.col("_carry"))))
     )
-    return out.drop(*_HELPERS)
+    return out.drop(*_HELPERS, *(["_seed"] if seeded else []))
 
 
 def travel_columns(clock: str) -> dict[str, Column]:
@@ -141,7 +165,15 @@ def location_flag(clock: str, distance_km: float, window_ms: int) -> Column:
     return F.coalesce((gap <= F.lit(window_ms)) & ~F.isnan(d) & (d >= F.lit(float(distance_km))), F.lit(False))
 
 
-def score_events(events: DataFrame, cfg: RuleConfig, key: str, clock: str, order: Sequence[str], dedupe_on: str | None = None) -> DataFrame:
+def score_events(
+    events: DataFrame,
+    cfg: RuleConfig,
+    key: str,
+    clock: str,
+    order: Sequence[str],
+    dedupe_on: str | None = None,
+    seed_locations: DataFrame | None = None,
+) -> DataFrame:
     """All three rules and the verdict; adds anomaly, anomaly_type and detected_types.
 
     ``transaction_value`` and ``spending_limit`` are compared with their
@@ -149,7 +181,7 @@ def score_events(events: DataFrame, cfg: RuleConfig, key: str, clock: str, order
     """
     lags = [cfg.freq_threshold - 1] if cfg.freq_on else []
     ctx = max(cfg.freq_window_ms if cfg.freq_on else 0, 0)
-    h = attach_history(events, cfg, key, clock, order, lags=lags, context_ms=ctx, dedupe_on=dedupe_on)
+    h = attach_history(events, cfg, key, clock, order, lags=lags, context_ms=ctx, dedupe_on=dedupe_on, seed_locations=seed_locations)
     hv = high_value(
         F.coalesce(F.col("transaction_value"), F.lit(DEFAULT_VALUE)),
         F.coalesce(F.col("spending_limit"), F.lit(DEFAULT_LIMIT)),
@@ -216,3 +248,83 @@ def score_transactions(history: DataFrame, cfg: RuleConfig = RuleConfig(), order
 
     scored = score_events(history_events(history), cfg, "card_key", "producer_ts_ms", list(order))
     return scored.select(*SCORED_HISTORY_COLUMNS, *[c for c in order if c not in SCORED_HISTORY_COLUMNS])
+
+
+# DuckDB statements over a view ``txn_history`` that state the same results
+# with default settings, using one window per card.
+
+_HISTORY_WINDOW_SQL = """
+WITH e AS (
+  SELECT *, coalesce(card_id, 'UNKNOWN') AS card_key
+  FROM txn_history WHERE producer_ts_ms IS NOT NULL
+), h AS (
+  SELECT *,
+         lag(producer_ts_ms, 5) OVER w AS lag5,
+         last_value(CASE WHEN latitude IS NOT NULL AND longitude IS NOT NULL
+                         THEN struct_pack(t := producer_ts_ms, lat := latitude, lon := longitude) END IGNORE NULLS)
+           OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM e
+  WINDOW w AS (PARTITION BY card_key ORDER BY producer_ts_ms, seq)
+), d AS (
+  SELECT *,
+         CASE WHEN latitude IS NOT NULL AND longitude IS NOT NULL AND prev IS NOT NULL THEN
+           pow(sin(radians(latitude - prev.lat) / 2), 2)
+           + cos(radians(prev.lat)) * cos(radians(latitude)) * pow(sin(radians(longitude - prev.lon) / 2), 2)
+         END AS hav,
+         CASE WHEN latitude IS NOT NULL AND longitude IS NOT NULL THEN producer_ts_ms - prev.t END AS gap_ms
+  FROM h
+), f AS (
+  SELECT *,
+         CASE WHEN isnan(hav) THEN CAST('NaN' AS DOUBLE)
+              ELSE 2 * 6371.0 * asin(sqrt(least(greatest(hav, 0.0), 1.0))) END AS distance_km,
+         coalesce(coalesce(transaction_value, 0.0) > coalesce(spending_limit, 1e12)
+                  AND NOT isnan(coalesce(transaction_value, 0.0)) AND NOT isnan(coalesce(spending_limit, 1e12)), false) AS hv,
+         coalesce(lag5 >= producer_ts_ms - 60000, false) AS fr
+  FROM d
+), g AS (
+  SELECT *, coalesce(gap_ms <= 900000 AND NOT isnan(distance_km) AND distance_km >= 1500.0, false) AS lc
+  FROM f
+)
+"""
+
+FLAG_HIGH_VALUE_SQL = """
+SELECT seq,
+       coalesce(coalesce(transaction_value, 0.0) > coalesce(spending_limit, 1e12)
+                AND NOT isnan(coalesce(transaction_value, 0.0)) AND NOT isnan(coalesce(spending_limit, 1e12)), false) AS high_value
+FROM txn_history
+"""
+
+FLAG_FREQUENT_SQL = """
+WITH e AS (
+  SELECT seq, producer_ts_ms, coalesce(card_id, 'UNKNOWN') AS card_key
+  FROM txn_history WHERE producer_ts_ms IS NOT NULL
+), c AS (
+  SELECT seq, card_key,
+         row_number() OVER (PARTITION BY card_key ORDER BY producer_ts_ms, seq)
+         - count(*) OVER (PARTITION BY card_key ORDER BY producer_ts_ms
+                          RANGE BETWEEN UNBOUNDED PRECEDING AND 60001 PRECEDING) AS window_events
+  FROM e
+)
+SELECT seq, card_key, CAST(window_events AS BIGINT) AS window_events, window_events >= 6 AS frequent FROM c
+"""
+
+CARD_TRAVEL_SQL = _HISTORY_WINDOW_SQL + """
+SELECT seq, card_key,
+       CASE WHEN gap_ms IS NOT NULL THEN prev.lat END AS prev_lat,
+       CASE WHEN gap_ms IS NOT NULL THEN prev.lon END AS prev_lon,
+       CAST(gap_ms AS BIGINT) AS gap_ms,
+       CASE WHEN gap_ms IS NOT NULL THEN distance_km END AS distance_km
+FROM g
+"""
+
+FLAG_LOCATION_CHANGE_SQL = _HISTORY_WINDOW_SQL + "SELECT seq, lc AS location_change FROM g"
+
+SCORE_TRANSACTIONS_SQL = _HISTORY_WINDOW_SQL + """
+SELECT seq, transaction_id, producer_ts_ms, card_id, card_key, user_id, latitude, longitude,
+       transaction_value, spending_limit, anomaly AS ground_truth_anomaly,
+       hv OR fr OR lc AS anomaly,
+       CASE WHEN hv THEN 'high_value' WHEN fr THEN 'frequent_transaction' WHEN lc THEN 'location_change' END AS anomaly_type,
+       concat_ws(',', CASE WHEN hv THEN 'high_value' END, CASE WHEN fr THEN 'frequent_transaction' END,
+                 CASE WHEN lc THEN 'location_change' END) AS detected_types
+FROM g
+"""

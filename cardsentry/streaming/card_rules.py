@@ -1,0 +1,214 @@
+"""The per-card rule state of the streaming scoring job.
+
+One ``applyInPandasWithState`` step holds both rule states of a card: the
+clocks of its last few events (rule 2) and its last located position (rule 3),
+plus its latest clock and highest offset seen.  Within a micro-batch a card's
+new events are sorted by offset and scored with vectorised numpy, so the
+Python work per card is a handful of array operations, and the state kept per
+card is fixed in size however long the stream runs.
+"""
+
+from __future__ import annotations
+
+import sys
+import time
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from cardsentry.config import EARTH_RADIUS_KM, RuleConfig
+
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("recent", T.StringType()),
+        T.StructField("has_loc", T.BooleanType()),
+        T.StructField("last_lat", T.DoubleType()),
+        T.StructField("last_lon", T.DoubleType()),
+        T.StructField("last_loc_ts", T.LongType()),
+        T.StructField("latest", T.LongType()),
+        T.StructField("last_offset", T.LongType()),
+    ]
+)
+
+# Columns handed to the stateful step; coordinates travel with presence flags
+# because pandas cannot tell a null double from NaN.
+INPUT_COLUMNS = [
+    "msg_offset",
+    "msg_ts",
+    "transaction_id",
+    "producer_ts_ms",
+    "card_id",
+    "card_key",
+    "user_id",
+    "latitude",
+    "longitude",
+    "has_lat",
+    "has_lon",
+    "transaction_value",
+    "spending_limit",
+    "ground_truth_anomaly",
+    "_t_in",
+]
+
+OUTPUT_SCHEMA = T.StructType(
+    [
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField("msg_ts", T.TimestampType()),
+        T.StructField("transaction_id", T.StringType()),
+        T.StructField("producer_ts_ms", T.LongType()),
+        T.StructField("card_id", T.StringType()),
+        T.StructField("card_key", T.StringType()),
+        T.StructField("user_id", T.StringType()),
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
+        T.StructField("has_lat", T.BooleanType()),
+        T.StructField("has_lon", T.BooleanType()),
+        T.StructField("transaction_value", T.DoubleType()),
+        T.StructField("spending_limit", T.DoubleType()),
+        T.StructField("ground_truth_anomaly", T.StringType()),
+        T.StructField("clock_ms", T.LongType()),
+        T.StructField("frequent", T.BooleanType()),
+        T.StructField("location_change", T.BooleanType()),
+        T.StructField("distance_km", T.DoubleType()),
+        T.StructField("has_distance", T.BooleanType()),
+    ]
+)
+
+KEEP_RECENT = 5
+
+# The stateful step runs this module's functions in Python workers; shipping
+# them by value spares executors an installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules["cardsentry"])
+
+
+def haversine_np(lat1, lon1, lat2, lon2):
+    dlat = np.radians(lat2 - lat1)
+    dlon = np.radians(lon2 - lon1)
+    h = np.sin(dlat / 2) ** 2 + np.cos(np.radians(lat1)) * np.cos(np.radians(lat2)) * np.sin(dlon / 2) ** 2
+    clamped = np.clip(h, 0.0, 1.0)
+    return np.where(np.isnan(h), np.nan, 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(clamped)))
+
+
+def score_card(pdf: pd.DataFrame, prior: tuple | None, cfg: RuleConfig, clock: str):
+    """Score one card's new events (any order, copies allowed) after state ``prior``.
+
+    Returns the scored frame and the new state tuple.
+    """
+    recent: list[int] = []
+    has_loc, last_lat, last_lon, last_loc_ts, latest, last_offset = False, None, None, None, None, None
+    if prior is not None:
+        recent_txt, has_loc, last_lat, last_lon, last_loc_ts, latest, last_offset = prior
+        recent = [int(x) for x in recent_txt.split(",") if x] if recent_txt else []
+    pdf = pdf.sort_values("msg_offset", kind="stable").drop_duplicates("msg_offset")
+    if last_offset is not None:
+        pdf = pdf[pdf["msg_offset"] > last_offset]
+    if pdf.empty:
+        return pdf, prior
+    raw_t = pdf["_t_in"].to_numpy(dtype="int64")
+    if clock == "event":
+        floor = np.iinfo("int64").min if latest is None else latest
+        t = np.maximum.accumulate(np.maximum(raw_t, floor))
+    elif clock == "processing":
+        wall = int(time.time() * 1000)
+        t = np.full(len(raw_t), wall if latest is None else max(wall, latest), dtype="int64")
+    else:
+        t = raw_t
+    n = len(t)
+
+    if cfg.freq_on:
+        k = cfg.freq_threshold - 1
+        times = np.concatenate([np.array(recent, dtype="int64"), t])
+        pos = np.arange(len(recent), len(recent) + n)
+        back = pos - k
+        ok = back >= 0
+        lagged = np.where(ok, times[np.clip(back, 0, None)], 0)
+        frequent = ok & (lagged >= t - cfg.freq_window_ms)
+    else:
+        frequent = np.zeros(n, dtype=bool)
+
+    located = pdf["has_lat"].to_numpy(dtype=bool) & pdf["has_lon"].to_numpy(dtype=bool)
+    lat = pdf["latitude"].to_numpy(dtype="float64")
+    lon = pdf["longitude"].to_numpy(dtype="float64")
+    idx = np.flatnonzero(located)
+    dist = np.full(n, np.nan)
+    has_dist = np.zeros(n, dtype=bool)
+    loc_change = np.zeros(n, dtype=bool)
+    if len(idx):
+        p_lat = np.empty(len(idx))
+        p_lon = np.empty(len(idx))
+        p_t = np.empty(len(idx), dtype="int64")
+        p_ok = np.ones(len(idx), dtype=bool)
+        p_lat[1:], p_lon[1:], p_t[1:] = lat[idx[:-1]], lon[idx[:-1]], t[idx[:-1]]
+        if has_loc:
+            p_lat[0], p_lon[0], p_t[0] = last_lat, last_lon, last_loc_ts
+        else:
+            p_ok[0] = False
+            p_lat[0], p_lon[0], p_t[0] = np.nan, np.nan, 0
+        d = haversine_np(p_lat, p_lon, lat[idx], lon[idx])
+        gap = t[idx] - p_t
+        dist[idx] = d
+        has_dist[idx] = p_ok
+        if cfg.loc_on:
+            with np.errstate(invalid="ignore"):
+                fires = p_ok & (gap <= cfg.loc_window_ms) & ~np.isnan(d) & (d >= cfg.loc_distance_km)
+            loc_change[idx] = fires
+        last = idx[-1]
+        has_loc, last_lat, last_lon, last_loc_ts = True, float(lat[last]), float(lon[last]), int(t[last])
+
+    keep = max(KEEP_RECENT, cfg.freq_threshold - 1)
+    recent = (recent + [int(x) for x in t])[-keep:]
+    new_state = (",".join(str(x) for x in recent), bool(has_loc), last_lat, last_lon, last_loc_ts, int(t[-1]), int(pdf["msg_offset"].max()))
+    out = pdf.assign(clock_ms=t, frequent=frequent, location_change=loc_change, distance_km=dist, has_distance=has_dist)
+    return out, new_state
+
+
+def _processor(cfg: RuleConfig, clock: str):
+    columns = [f.name for f in OUTPUT_SCHEMA.fields]
+
+    def run(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        frames = [p for p in pdfs if len(p)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        prior = state.get if state.exists else None
+        out, new_state = score_card(pdf, prior, cfg, clock)
+        if new_state is not None:
+            state.update(new_state)
+        if len(out):
+            yield out[columns]
+
+    return run
+
+
+def apply_card_rules(decoded: DataFrame, cfg: RuleConfig, clock: str = "arrival") -> DataFrame:
+    """Stateful rule step over a (streaming) DataFrame of decoded messages.
+
+    ``clock='arrival'`` clocks events by broker time; ``clock='event'`` by the
+    larger of the producer time and the card's latest clock so far, so a late
+    message is scored at the card's latest time and never dropped;
+    ``clock='processing'`` by the wall time at which the step runs.
+    """
+    t_in = F.unix_millis("msg_ts") if clock == "arrival" else F.col("producer_ts_ms")
+    prepared = decoded.withColumns(
+        {
+            "has_lat": F.col("latitude").isNotNull(),
+            "has_lon": F.col("longitude").isNotNull(),
+            "_t_in": t_in,
+        }
+    ).select(*INPUT_COLUMNS)
+    scored = prepared.groupBy("card_key").applyInPandasWithState(
+        _processor(cfg, clock), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    return scored.withColumns(
+        {
+            "latitude": F.when(F.col("has_lat"), F.col("latitude")),
+            "longitude": F.when(F.col("has_lon"), F.col("longitude")),
+            "distance_km": F.when(F.col("has_distance"), F.col("distance_km")),
+        }
+    ).drop("has_lat", "has_lon", "has_distance")
