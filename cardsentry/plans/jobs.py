@@ -207,7 +207,8 @@ def streaming_anomaly_counts(
 ) -> DataFrame:
     folder, _ = _run_scoring(spark, tables_dir, "streaming_anomaly_counts", now_ms, cfg, "arrival")
     ST.start_anomaly_counts(spark, f"{folder}/scored", f"{folder}/counts", f"{folder}/checkpoint/counts", bucket_ms, delay_ms).awaitTermination()
-    return spark.read.schema("window_start TIMESTAMP, anomaly_type STRING, n BIGINT").parquet(f"{folder}/counts")
+    emitted = spark.read.schema("window_start TIMESTAMP, anomaly_type STRING, n BIGINT").parquet(f"{folder}/counts")
+    return ST.close_open_windows(emitted, ST.read_scored_sink(spark, f"{folder}/scored"), bucket_ms)
 
 
 def score_history_stream(spark: SparkSession, tables_dir: str, cfg: RuleConfig = RuleConfig()) -> DataFrame:

@@ -127,3 +127,17 @@ def start_anomaly_counts(
     out = counts.select(F.col("window.start").alias("window_start"), "anomaly_type", "n")
     writer = out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, "10 seconds").start(out_path)
+
+
+def close_open_windows(emitted: DataFrame, scored: DataFrame, bucket_ms: int = 60_000) -> DataFrame:
+    """Final counts once input has ended: the emitted windows plus those still open.
+
+    Windows whose end the watermark has not yet passed are still held in the
+    query's state; at the end of the input they are closed by counting the
+    scored rows that fall in them.
+    """
+    from cardsentry.operators.evaluate import anomaly_counts
+
+    done = emitted.select("window_start").distinct()
+    still_open = anomaly_counts(scored, bucket_ms).join(done, "window_start", "left_anti")
+    return emitted.unionByName(still_open)
