@@ -9,7 +9,7 @@ missing producer time is the job's clock ``now``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.config import DEFAULT_LIMIT, DEFAULT_VALUE, UNKNOWN_CARD
@@ -18,18 +18,32 @@ from cardsentry.schemas import DECODED_COLUMNS
 
 REASONS = ("tombstone", "invalid_json", "not_object", "bad_location")
 
+FIELDS = {
+    "transaction_id": "$.transaction_id",
+    "producer_ts_ms": "$.producer_ts_ms",
+    "card_id": "$.card_id",
+    "user_id": "$.user_id",
+    "location": "$.location",
+    "latitude": "$.location.latitude",
+    "longitude": "$.location.longitude",
+    "transaction_value": "$.transaction_value",
+    "spending_limit": "$.spending_limit",
+    "anomaly": "$.anomaly",
+}
 
-def _with_parsed(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("_v", J.parse(F.col("msg_value")))
 
+def _parsed(messages: DataFrame, paths: dict) -> DataFrame:
+    v = messages.withColumn("_v", J.parse(F.col("msg_value")))
+    return J.with_fields(v.withColumn("_t_root", J.root_kind(F.col("msg_value"), F.col("_v"))), "_v", paths)
 
-def _reason(v, text) -> "F.Column":
-    loc = J.field(v, "location")
+
+def _reason() -> Column:
+    loc, loc_t = J.f("location")
     return (
-        F.when(text.isNull(), F.lit("tombstone"))
-        .when(v.isNull(), F.lit("invalid_json"))
-        .when(~J.is_object(v), F.lit("not_object"))
-        .when(J.truthy_non_object(loc), F.lit("bad_location"))
+        F.when(F.col("msg_value").isNull(), F.lit("tombstone"))
+        .when(F.col("_v").isNull(), F.lit("invalid_json"))
+        .when(~J.is_object(F.col("_t_root")), F.lit("not_object"))
+        .when(J.truthy_non_object(loc, loc_t), F.lit("bad_location"))
     )
 
 
@@ -41,9 +55,10 @@ def validate_txn_messages(messages: DataFrame) -> DataFrame:
     that is a non-empty string, a non-zero number, true or a non-empty array).
     Returns ``msg_offset, accepted, reason`` plus the original columns.
     """
-    parsed = _with_parsed(messages)
-    reason = _reason(F.col("_v"), F.col("msg_value"))
-    return parsed.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).drop("_v")
+    paths = {"location": FIELDS["location"]}
+    parsed = _parsed(messages, paths).withColumn("reason", _reason())
+    out = parsed.withColumn("accepted", F.col("reason").isNull())
+    return J.drop_fields(out, paths).drop("_v", "_t_root")
 
 
 def quarantine(validated: DataFrame) -> DataFrame:
@@ -51,33 +66,27 @@ def quarantine(validated: DataFrame) -> DataFrame:
     return validated.where(~F.col("accepted")).select("msg_offset", "msg_partition", "msg_ts", "reason", "msg_value")
 
 
-def decode_parsed(parsed: DataFrame, now_ms: int) -> DataFrame:
-    """Decode messages that already carry the parsed VARIANT ``_v``; drops rejected ones."""
-    v = F.col("_v")
-    loc = J.field(v, "location")
-    loc_obj = J.is_object(loc)
-    accepted = parsed.where(_reason(v, F.col("msg_value")).isNull())
+def decode_transactions(messages: DataFrame, now_ms: int) -> DataFrame:
+    """Typed rows of the accepted raw messages, with the per-card state key."""
+    parsed = _parsed(messages, FIELDS)
+    accepted = J.keep_rows(parsed, _reason().isNull())
+    loc_obj = J.is_object(F.col("_t_location"))
     decoded = accepted.select(
         "msg_offset",
         "msg_ts",
-        J.as_text(J.field(v, "transaction_id")).alias("transaction_id"),
-        F.coalesce(J.lenient_integer(J.field(v, "producer_ts_ms")), F.lit(int(now_ms))).alias("producer_ts_ms"),
-        J.as_text(J.field(v, "card_id")).alias("card_id"),
-        J.as_text(J.field(v, "user_id")).alias("user_id"),
-        F.when(loc_obj, J.lenient_number(J.field(loc, "latitude"))).alias("latitude"),
-        F.when(loc_obj, J.lenient_number(J.field(loc, "longitude"))).alias("longitude"),
-        F.coalesce(J.lenient_number(J.field(v, "transaction_value")), F.lit(DEFAULT_VALUE)).alias("transaction_value"),
-        F.coalesce(J.lenient_number(J.field(v, "spending_limit")), F.lit(DEFAULT_LIMIT)).alias("spending_limit"),
-        J.as_text(J.field(v, "anomaly")).alias("ground_truth_anomaly"),
+        J.as_text(*J.f("transaction_id")).alias("transaction_id"),
+        F.coalesce(J.lenient_integer(*J.f("producer_ts_ms")), F.lit(int(now_ms))).alias("producer_ts_ms"),
+        J.as_text(*J.f("card_id")).alias("card_id"),
+        J.as_text(*J.f("user_id")).alias("user_id"),
+        F.when(loc_obj, J.lenient_number(*J.f("latitude"))).alias("latitude"),
+        F.when(loc_obj, J.lenient_number(*J.f("longitude"))).alias("longitude"),
+        F.coalesce(J.lenient_number(*J.f("transaction_value")), F.lit(DEFAULT_VALUE)).alias("transaction_value"),
+        F.coalesce(J.lenient_number(*J.f("spending_limit")), F.lit(DEFAULT_LIMIT)).alias("spending_limit"),
+        J.as_text(*J.f("anomaly")).alias("ground_truth_anomaly"),
     )
     return key_by_card(decoded).select(*DECODED_COLUMNS)
 
 
-def decode_transactions(messages: DataFrame, now_ms: int) -> DataFrame:
-    """Typed rows of the accepted raw messages, with the per-card state key."""
-    return decode_parsed(_with_parsed(messages), now_ms)
-
-
 def key_by_card(decoded: DataFrame) -> DataFrame:
     """Adds ``card_key``: the card id as exact text, or ``UNKNOWN`` when it is null."""
     return decoded.withColumn("card_key", F.coalesce(F.col("card_id"), F.lit(UNKNOWN_CARD)))

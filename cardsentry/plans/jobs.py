@@ -51,6 +51,18 @@ def _decoded(spark: SparkSession, tables_dir: str, now_ms: int | None) -> DataFr
     return D.decode_transactions(distinct_messages(_messages(spark, tables_dir)), _now(now_ms))
 
 
+def _landed_decoded(spark: SparkSession, folder: str, tables_dir: str, now_ms: int | None) -> DataFrame:
+    """Decode the raw topic once into a typed table in the run folder, and read it back.
+
+    Parsing JSON is the costly step; the scoring plan reads the decoded rows
+    twice (events and per-slice location summary), and a written table also
+    cuts the lineage before the shuffle.
+    """
+    decoded = D.decode_transactions(_messages(spark, tables_dir), _now(now_ms))
+    decoded.write.parquet(f"{folder}/decoded")
+    return spark.read.parquet(f"{folder}/decoded")
+
+
 # ---------------------------------------------------------------- raw topic
 
 
@@ -85,7 +97,7 @@ def key_by_card(spark: SparkSession, tables_dir: str, now_ms: int | None = None)
 def build_card_state(spark: SparkSession, tables_dir: str, now_ms: int | None = None) -> DataFrame:
     """Per-card rule state after the whole raw topic (clock: broker time), written for a restart."""
     folder = run_folder(spark, "build_card_state")
-    events = _decoded(spark, tables_dir, now_ms).withColumn("_t", F.unix_millis("msg_ts"))
+    events = _landed_decoded(spark, folder, tables_dir, now_ms).dropDuplicates(["msg_offset"]).withColumn("_t", F.unix_millis("msg_ts"))
     _state_rows(events, "_t", "msg_offset").write.parquet(f"{folder}/card_state")
     return spark.read.parquet(f"{folder}/card_state")
 
@@ -95,12 +107,12 @@ def build_card_state(spark: SparkSession, tables_dir: str, now_ms: int | None =
 
 def score_messages_event_time(spark: SparkSession, tables_dir: str, now_ms: int | None = None, cfg: RuleConfig = RuleConfig()) -> DataFrame:
     """Backfill scoring of the landed raw topic with producer time as the rule clock."""
-    decoded = D.decode_transactions(_messages(spark, tables_dir), _now(now_ms))
+    decoded = _landed_decoded(spark, run_folder(spark, "score_messages_event_time"), tables_dir, now_ms)
     return score_decoded(decoded, cfg, clock="producer").select(*SCORED_MESSAGE_COLUMNS)
 
 
 def _arrival_scored(spark: SparkSession, tables_dir: str, now_ms: int | None, cfg: RuleConfig) -> DataFrame:
-    decoded = D.decode_transactions(_messages(spark, tables_dir), _now(now_ms))
+    decoded = _landed_decoded(spark, run_folder(spark, "score_messages"), tables_dir, now_ms)
     return score_decoded(decoded, cfg, clock="arrival")
 
 
@@ -129,7 +141,7 @@ def resume_scoring_from_state(spark: SparkSession, tables_dir: str, now_ms: int
     from cardsentry.operators.resume import resume_scoring, updated_state
 
     folder = run_folder(spark, "resume_scoring_from_state")
-    decoded = D.decode_transactions(_messages(spark, tables_dir), _now(now_ms))
+    decoded = _landed_decoded(spark, folder, tables_dir, now_ms)
     saved = read_table(spark, tables_dir, "card_state")
     scored = resume_scoring(decoded, saved, cfg)
     scored.write.parquet(f"{folder}/scored")
