@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.config import RuleConfig
 from cardsentry.operators.rules import score_events
-from cardsentry.operators.state import KEEP, build_card_state
+from cardsentry.operators.state import KEEP, build_card_state, last_items
 
 # Seeds take offsets below every real offset, in their saved order.
 SEED_OFFSET_BASE = -(2**40)
@@ -27,7 +27,7 @@ def _seed_events(saved: DataFrame) -> DataFrame:
     return saved.select("card_key", times.alias("_pos", "_ts")).select(
         "card_key",
         (F.lit(SEED_OFFSET_BASE) + F.col("_pos")).cast("long").alias("msg_offset"),
-        F.col("_ts").cast("long").alias("_t"),
+        F.col("_ts").try_cast("long").alias("_t"),
         F.lit(True).alias("_seed"),
     ).where(F.col("_t").isNotNull())
 
@@ -53,11 +53,11 @@ def updated_state(scored: DataFrame, saved: DataFrame, keep: int = KEEP) -> Data
     joined = n.join(o, "card_key", "full_outer")
     old_list = F.coalesce(F.split(F.col("o.recent_ts_ms"), ","), F.array().cast("array<string>"))
     new_list = F.coalesce(F.split(F.col("n.recent_ts_ms"), ","), F.array().cast("array<string>"))
-    merged = F.slice(F.concat(old_list, new_list), -keep, keep)
+    merged = last_items(F.filter(F.concat(old_list, new_list), lambda x: x != ""), keep)
     has_new_loc = F.col("n.last_loc_ts_ms").isNotNull()
     return joined.select(
         "card_key",
-        F.array_join(F.filter(merged, lambda x: x != ""), ",").alias("recent_ts_ms"),
+        F.array_join(merged, ",").alias("recent_ts_ms"),
         F.when(has_new_loc, F.col("n.last_lat")).otherwise(F.col("o.last_lat")).alias("last_lat"),
         F.when(has_new_loc, F.col("n.last_lon")).otherwise(F.col("o.last_lon")).alias("last_lon"),
         F.when(has_new_loc, F.col("n.last_loc_ts_ms")).otherwise(F.col("o.last_loc_ts_ms")).alias("last_loc_ts_ms"),

@@ -15,6 +15,11 @@ from cardsentry.config import RuleConfig
 KEEP = 5
 
 
+def last_items(arr, keep: int):
+    """The last ``keep`` items of an array (all of them when it is shorter)."""
+    return F.slice(arr, F.greatest(F.size(arr) - F.lit(keep) + 1, F.lit(1)), keep)
+
+
 def build_card_state(events: DataFrame, clock: str, order: str, keep: int = KEEP, cfg: RuleConfig = RuleConfig()) -> DataFrame:
     """State rows from scored-order events with ``card_key``, ``clock``, ``order`` and coordinates.
 
@@ -26,7 +31,7 @@ def build_card_state(events: DataFrame, clock: str, order: str, keep: int = KEEP
     w = Window.partitionBy("card_key", "_s").orderBy(t.desc(), F.col(order).desc())
     tail = x.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= keep)
     recent = tail.groupBy("card_key").agg(
-        F.slice(F.array_sort(F.collect_list(F.struct(t.alias("t"), F.col(order).alias("o")))), -keep, keep).alias("_recent")
+        last_items(F.array_sort(F.collect_list(F.struct(t.alias("t"), F.col(order).alias("o")))), keep).alias("_recent")
     )
     located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     summary = x.groupBy("card_key").agg(
