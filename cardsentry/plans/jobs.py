@@ -413,3 +413,17 @@ def compare_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compare_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.compare_latency(_samples(spark, tables_dir))
+
+
+def streaming_counter_rate(
+    spark: SparkSession, tables_dir: str, metric: str = M.DOC_OPS, matchers: dict | None = None, delay_ms: int = 60_000
+) -> DataFrame:
+    """Counter rates computed while samples arrive; each evaluation time emitted once."""
+    from cardsentry.streaming.panels import close_open_rates, start_counter_rate
+
+    folder = run_folder(spark, "streaming_counter_rate")
+    start_counter_rate(
+        spark, table_path(tables_dir, "metric_samples"), f"{folder}/rates", f"{folder}/checkpoint", metric, matchers, delay_ms=delay_ms
+    ).awaitTermination()
+    emitted = spark.read.schema("eval_ts_ms BIGINT, series STRING, rate DOUBLE").parquet(f"{folder}/rates")
+    return close_open_rates(emitted, _samples(spark, tables_dir), metric, matchers)
