@@ -77,6 +77,7 @@ def attach_history(
     x = events.withColumn("_located", lat.isNotNull() & lon.isNotNull() & not_seed).withColumn(
         "_s0", F.floor(t / F.lit(slice_ms)).cast("long")
     )
+    pre = x
     if context_ms > 0:
         boundary = (F.col("_s0") + 1) * F.lit(slice_ms) - F.lit(context_ms)
         slices = F.when(t >= boundary, F.array(F.col("_s0"), F.col("_s0") + 1)).otherwise(F.array(F.col("_s0")))
@@ -101,10 +102,11 @@ def attach_history(
         before = F.count(F.lit(1)).over(w_t.rangeBetween(Window.unboundedPreceding, -(int(window_events_ms) + 1)))
         h = h.withColumn("_window_events", F.row_number().over(w) - before)
 
-    # Latest located event of each earlier slice of the same card.
+    # Latest located event of each slice, aggregated before its shuffle (map-side
+    # partial maxima), then carried forward over the card's slices.
     last_of_slice = (
-        x.where(F.col("_located") & ~F.col("_ctx"))
-        .groupBy(key, "_s")
+        pre.where(F.col("_located"))
+        .groupBy(key, F.col("_s0").alias("_s"))
         .agg(F.max(F.struct(t.alias("t"), *[F.col(c).alias(f"o{i}") for i, c in enumerate(order)], lat.alias("lat"), lon.alias("lon"))).alias("_last"))
     )
     if seed_locations is not None:
