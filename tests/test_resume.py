@@ -41,6 +41,7 @@ def test_saved_state_seeds_both_rules(spark):
     import datetime as dt
 
     ts = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(milliseconds=6000)
+    # A raw message and a saved state made up for the test.
     msg = '{"transaction_id": "t", "card_id": "card_a", "location": {"latitude": 0.0, "longitude": 20.0}}'
     raw = spark.createDataFrame([(10, 0, ts, "card_a", msg)], TXN_MESSAGES)
     row = resume_scoring(decode_transactions(raw, NOW), saved).collect()[0]

@@ -1,4 +1,4 @@
-"""Upserts into the result table and the sink's write counts."""
+"""Upserts into the result table and the sink's write counts, on scored rows made up for the test."""
 
 import datetime as dt
 
