@@ -124,7 +124,7 @@ def best_labels(scores: np.ndarray, first: np.ndarray, lengths: np.ndarray, swit
     return labels
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(documents: DataFrame, model: LanguageModel, *, carry: Column | None = None) -> DataFrame:
     """doc_id, lang_pred, score and spans of every document, from its whole text alone.
 
     ``spans`` lists the byte ranges of each run of words in one language.  ``score``
@@ -133,6 +133,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     no language was learned.
     """
     sent = documents.sparkSession.sparkContext.broadcast(model)
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), (F.lit(None).cast("int") if carry is None else carry).alias("carried"))
+    names_out = ["doc_id", "lang_pred", "score", "spans", "carried"]
     kind = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,10 +144,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
             for at, data, offsets in text_chunks(batch.column(1)):
                 rows = len(offsets) - 1
                 words = split_words(data, offsets)
-                ids, texts = batch.column(0).slice(at, rows), batch.column(1).slice(at, rows)
+                ids, texts, carried = (batch.column(i).slice(at, rows) for i in range(3))
                 if not k or not len(words.row):
                     none = pa.ListArray.from_arrays(pa.array(np.zeros(rows + 1, dtype=np.int32)), pa.array([], kind))
-                    yield pa.RecordBatch.from_arrays([ids, pa.array([UNKNOWN] * rows), pa.array(np.zeros(rows)), none], names=["doc_id", "lang_pred", "score", "spans"])
+                    yield pa.RecordBatch.from_arrays([ids, pa.array([UNKNOWN] * rows), pa.array(np.zeros(rows)), none, carried], names=names_out)
                     continue
                 lengths = np.bincount(words.row, minlength=rows)
                 labels = best_labels(word_scores(model, data, words.start, words.end), np.cumsum(lengths) - lengths, lengths)
@@ -165,9 +167,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 begin = offsets[words.row[turn]]
                 spans = pa.StructArray.from_arrays([pa.array(words.start[turn] - begin), pa.array(words.end[stop] - begin), names.take(pa.array(labels[turn]))], fields=list(kind))
                 ends = np.append(0, np.cumsum(np.bincount(words.row[turn], minlength=rows))).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([ids, names.take(pa.array(best)), pa.array(score), pa.ListArray.from_arrays(pa.array(ends), spans)], names=["doc_id", "lang_pred", "score", "spans"])
+                yield pa.RecordBatch.from_arrays([ids, names.take(pa.array(best)), pa.array(score), pa.ListArray.from_arrays(pa.array(ends), spans), carried], names=names_out)
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id bigint, lang_pred string, score double, spans array<struct<start:bigint,end:bigint,lang:string>>")
+    out = rows.mapInArrow(run, f"doc_id bigint, lang_pred string, score double, spans array<struct<start:bigint,end:bigint,lang:string>>, carried {rows.schema['carried'].dataType.simpleString()}")
+    return out if carry is not None else out.drop("carried")
 
 
 def held_out(doc_id: Column) -> Column:

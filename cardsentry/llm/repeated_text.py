@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.llm.tables import landed
@@ -172,14 +172,15 @@ def compared_strings(doubtful: DataFrame, documents: DataFrame, length: int) ->
     return sent.repartition("key").sortWithinPartitions("key", "doc_id", "lo").mapInArrow(compare, "doc_id bigint, lo int, hi int")
 
 
-def remove_repeated_text(documents: DataFrame, *, length: int = 100) -> DataFrame:
+def remove_repeated_text(documents: DataFrame, *, length: int = 100, carry: Column | None = None) -> DataFrame:
     """doc_id, n_bytes, removed and kept for every document.
 
     ``removed`` lists the maximal byte ranges covered by strings of ``length`` bytes
     that also start earlier: in a document of smaller doc_id, or further up in the
     same one.  ``kept`` holds the other bytes.  Null and empty texts have none, and
     texts shorter than ``length`` stay whole.  ``length`` is 64 at least.  Copies of
-    a row are one document and are cut alike.
+    a row are one document and are cut alike.  ``carry`` is handed through as column
+    ``carried``.
     """
     if length < 2 * ANCHOR:
         raise ValueError(f"length must be at least {2 * ANCHOR}")
@@ -188,6 +189,8 @@ def remove_repeated_text(documents: DataFrame, *, length: int = 100) -> DataFram
     partial = compared_strings(judged.where("not repeated").select("key", "doc_id", "lo", "hi"), texts, length)
     cuts = judged.where("repeated").select("doc_id", "lo", "hi").unionByName(partial).groupBy("doc_id").agg(F.collect_list(F.struct("lo", "hi")).alias("cuts"))
 
+    final = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), (F.lit(None).cast("int") if carry is None else carry).alias("carried"))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
         for batch in batches:
@@ -205,9 +208,10 @@ def remove_repeated_text(documents: DataFrame, *, length: int = 100) -> DataFram
                 else:
                     removed.append([])
                     kept.append(data)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(span)), pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "removed", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(span)), pa.array(kept, pa.binary()), batch.column(3)], names=["doc_id", "n_bytes", "removed", "kept", "carried"])
 
-    return texts.join(cuts, "doc_id", "left").select("doc_id", "text", "cuts").mapInArrow(cut, "doc_id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary")
+    out = final.join(cuts, "doc_id", "left").select("doc_id", "text", "cuts", "carried").mapInArrow(cut, f"doc_id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary, carried {final.schema['carried'].dataType.simpleString()}")
+    return out if carry is not None else out.drop("carried")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
