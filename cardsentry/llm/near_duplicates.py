@@ -6,15 +6,20 @@ its minwise tokens, and documents that agree on it go on to the same child.  Two
 sets of similarity s stay together at each step with probability s.  Nodes of few
 documents are compared exhaustively; larger ones branch on.
 
-Most links only repeat what others already say, so the join runs in two passes.
-The first links each document to one pivot of its nodes.  The second compares,
-within each node, all documents not yet in the same component.  Sketches of two
-bits per minwise token rule out most pairs; every link is confirmed on the full
-shingle sets, made again from the whole texts.
+In a node of any size, documents are also compared with a few pivots: some at random,
+and the one that shares most tokens with all others, which finds the original that a
+large group of copies was made from.  So the work grows with the number of
+documents, not with the pairs in a group.
+
+Most links only repeat what others already say.  A first pass confirms one link per
+document; a second one only those between documents not yet in the same component.
+Sketches of two bits per minwise token rule out most pairs; every link is confirmed
+on the full shingle sets, made again from the whole texts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,9 +34,8 @@ from cardsentry.llm.words import mix, shingles, split_words, text_chunks
 TOKENS = 64  # minwise tokens of a document
 TREES = 16
 DEPTH = 5
-SMALL_NODE = 8
-# Of 64 two-bit values, 22 or more differ with a chance below 1e-5 at similarity 0.8.
-MOST_DIFFERENT = 22
+SMALL_NODE = 16
+DRAWN_PIVOTS = 3
 
 _ROWS_PER_CHUNK = 4096
 
@@ -97,30 +101,42 @@ def document_sets(documents: DataFrame, size: int) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id bigint, n_shingles bigint, print_a bigint, print_b bigint, s1 bigint, s2 bigint, paths array<array<bigint>>")
 
 
-def alike(a: str, b: str) -> Column:
-    """Whether two sketches differ in few enough minwise tokens to come from similar sets."""
+def alike(percent: int, *other: str) -> Column:
+    """Whether two sketches may come from sets of ``percent`` similarity: at most four deviations off."""
+    chance = 0.75 * (1 - percent / 100)  # that two bits of a minwise token differ
+    most = math.ceil(TOKENS * chance + 4 * math.sqrt(TOKENS * chance * (1 - chance)))
 
-    def differing(x: str) -> Column:
-        other = F.col(f"{a}{x}").bitwiseXOR(F.col(f"{b}{x}"))
-        return F.bit_count(other.bitwiseOR(F.shiftrightunsigned(other, 1)).bitwiseAND(F.lit(0x5555555555555555)))
+    def differing(own: str, its: str) -> Column:
+        bits = F.col(own).bitwiseXOR(F.col(its))
+        return F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(F.lit(0x5555555555555555)))
 
-    return differing("s1") + differing("s2") <= MOST_DIFFERENT
+    return differing("s1", other[0]) + differing("s2", other[1]) <= most
 
 
-def leaf_nodes(sets: DataFrame) -> DataFrame:
-    """(node, doc, s1, s2, pivot): the nodes with several documents at which branching stops."""
-    rows = sets.select("doc", "s1", "s2", F.explode("paths").alias("path"))
-    leaves = None
+def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """(doc, other, weight): pairs met in small nodes or with a pivot; weight is how much the other one shares."""
+    rows = sets.select("doc", "s1", "s2", F.explode("paths").alias("path")).withColumn("node", F.col("path")[0])
+    sizes = rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
+    rows = landed(rows.join(sizes, "node"), "near_duplicates")
+    rows = rows.drop("n").join(rows.groupBy("doc").agg(F.sum("n").alias("weight")), "doc")
+    pairs = None
     for level in range(DEPTH):
         rows = rows.withColumn("node", F.col("path")[level])
-        nodes = rows.groupBy("node").agg(F.count("*").alias("n"), F.min_by("doc", F.xxhash64("doc", "node")).alias("pivot")).where("n > 1")
-        shared = rows.join(nodes, "node")
-        shared = landed(shared, "near_duplicates") if level < DEPTH - 1 else shared
-        stop = F.col("n") <= SMALL_NODE if level < DEPTH - 1 else F.lit(True)
-        here = shared.where(stop).select("node", "doc", "s1", "s2", "pivot")
-        leaves = here if leaves is None else leaves.unionByName(here)
-        rows = shared.where(~stop).select("doc", "s1", "s2", "path")
-    return landed(leaves, "near_duplicates")
+        central = F.shiftleft("weight", 20) + F.pmod(F.xxhash64("doc"), F.lit(1 << 20))
+        orders = {"central": central} | {f"drawn{k}": F.xxhash64("doc", "node", F.lit(k)) for k in range(DRAWN_PIVOTS)}
+        pivots = [F.max_by(c, order).alias(f"{name}_{c}") for name, order in orders.items() for c in ("doc", "s1", "s2", "weight")]
+        nodes = rows.groupBy("node").agg(F.count("*").alias("n"), *pivots).where("n > 1")
+        shared = landed(rows.join(nodes, "node"), "near_duplicates")
+        small = shared.where(F.col("n") <= SMALL_NODE)
+        other = small.select("node", *(F.col(c).alias(f"o_{c}") for c in ("doc", "s1", "s2", "weight")))
+        here = small.join(other, "node").where((F.col("doc") != F.col("o_doc")) & alike(percent, "o_s1", "o_s2")).select("doc", F.col("o_doc").alias("other"), F.col("o_weight").alias("weight"))
+        large = shared.where(F.col("n") > SMALL_NODE)
+        for name in orders:
+            met = large.where((F.col("doc") != F.col(f"{name}_doc")) & alike(percent, f"{name}_s1", f"{name}_s2"))
+            here = here.unionByName(met.select("doc", F.col(f"{name}_doc").alias("other"), F.col(f"{name}_weight").alias("weight")))
+        pairs = here if pairs is None else pairs.unionByName(here)
+        rows = large.select("doc", "s1", "s2", "path", "weight")
+    return landed(pairs.distinct(), "near_duplicates")
 
 
 def confirmed(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
@@ -159,22 +175,17 @@ def near_duplicates(documents: DataFrame, *, shingle_words: int = 5, percent: in
     same = ["n_shingles", "print_a", "print_b"]
     first = sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("doc"))
     distinct = sets.join(first, same).where("doc_id = doc").dropDuplicates(["doc"]).select("doc", "s1", "s2", "paths")
-    leaves = leaf_nodes(distinct)
+    pairs = candidate_pairs(distinct, percent)
 
-    own = leaves.where("doc = pivot").select("node", F.col("s1").alias("p_s1"), F.col("s2").alias("p_s2"))
-    star = leaves.where("doc != pivot").join(own, "node").where(alike("", "p_")).groupBy("doc").agg(F.min("pivot").alias("pivot"))
-    star = star.select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")).distinct()
-    links = landed(confirmed(star, documents, shingle_words, percent), "near_duplicates")
+    def ordered(found: DataFrame) -> DataFrame:
+        return found.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
 
+    best = landed(ordered(pairs.groupBy("doc").agg(F.max_by("other", F.struct("weight", "other")).alias("other"))), "near_duplicates")
+    links = landed(confirmed(best, documents, shingle_words, percent), "near_duplicates")
     found = landed(connected_components(links), "near_duplicates")
-    known = leaves.join(found.select(F.col("node").alias("doc"), "component"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    mixed = known.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max(F.when(F.col("doc") == F.col("pivot"), F.col("component"))).alias("main")).where("low < high")
-    known = landed(known.join(mixed, "node").select("node", "doc", "s1", "s2", "component", "main"), "near_duplicates")
-    # Of two documents in different components, one at least is outside the pivot's.
-    odd = known.where("component != main").select("node", *(F.col(c).alias(f"o_{c}") for c in ("doc", "s1", "s2", "component")))
-    rest = known.join(odd, "node").where((F.col("component") != F.col("o_component")) & ((F.col("component") == F.col("main")) | (F.col("doc") < F.col("o_doc"))) & alike("", "o_"))
-    rest = rest.select(F.least("doc", "o_doc").alias("a"), F.greatest("doc", "o_doc").alias("b")).distinct()
-    more = landed(confirmed(rest.join(links, ["a", "b"], "left_anti"), documents, shingle_words, percent), "near_duplicates")
+    part = {k: found.select(F.col("node").alias(k), F.col("component").alias(f"{k}_component")) for k in ("doc", "other")}
+    apart = pairs.join(part["doc"], "doc", "left").join(part["other"], "other", "left").where(F.coalesce("doc_component", "doc") != F.coalesce("other_component", "other"))
+    more = landed(confirmed(ordered(apart).join(best, ["a", "b"], "left_anti"), documents, shingle_words, percent), "near_duplicates")
     final = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)).select(F.col("node").alias("doc"), "component")
 
     heads = first.join(final, "doc", "left").select(*same, F.coalesce("component", "doc").alias("component_id"))
