@@ -24,8 +24,8 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
 
 
 def clamp_latitude(lat: Column) -> Column:
-    """Latitude limited to [-89.9, 89.9]; NaN stays NaN."""
-    return F.when(F.isnan(lat), lat).otherwise(F.least(F.greatest(lat, F.lit(-89.9)), F.lit(89.9)))
+    """Latitude limited to [-89.9, 89.9]; null and NaN stay as they are."""
+    return F.when(lat.isNull() | F.isnan(lat), lat).otherwise(F.least(F.greatest(lat, F.lit(-89.9)), F.lit(89.9)))
 
 
 def wrap_longitude(lon: Column) -> Column:

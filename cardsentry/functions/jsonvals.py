@@ -24,17 +24,13 @@ DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 def parse(text: Column) -> Column:
     """JSON text to VARIANT; null for text that is not one complete JSON value.
 
-    The parser stops after the first value, so an object or array followed by
-    anything but blanks is rejected here by a check on the closing bracket.
+    The parser stops after the first value.  So the text is parsed as the first of
+    two array elements, the second being its checksum: anything after a first value
+    would keep the checksum from being the second element.
     """
-    opens_object = text.rlike(r"^\s*\{")
-    opens_array = text.rlike(r"^\s*\[")
-    closed = (
-        F.when(opens_object, text.rlike(r"\}\s*$"))
-        .when(opens_array, text.rlike(r"\]\s*$"))
-        .otherwise(F.lit(True))
-    )
-    return F.when(closed, F.try_parse_json(text))
+    check = F.md5(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), check, F.lit('"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == check, F.try_parse_json(text))
 
 
 def kind(v: Column) -> Column:

@@ -66,11 +66,11 @@ def _landed_decoded(spark: SparkSession, folder: str, tables_dir: str, now_ms: i
 # ---------------------------------------------------------------- raw topic
 
 
-def read_txn_messages_job(spark: SparkSession, tables_dir: str, delay_ms: int = 3_600_000) -> DataFrame:
+def read_txn_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the raw topic from its earliest offset, once per offset, text unchanged."""
     folder = run_folder(spark, "read_txn_messages")
     raw = read_txn_messages(spark, table_path(tables_dir, "txn_messages"), streaming=True)
-    once = raw.withWatermark("msg_ts", f"{int(delay_ms)} milliseconds").dropDuplicatesWithinWatermark(["msg_offset"])
+    once = distinct_messages(raw)
     q = once.writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start(f"{folder}/landed")
     q.awaitTermination()
     return spark.read.schema(TXN_MESSAGES).parquet(f"{folder}/landed")
@@ -238,11 +238,11 @@ def _storable(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.storable(read_table(spark, tables_dir, "scored_messages"))
 
 
-def decode_scored_messages_job(spark: SparkSession, tables_dir: str, delay_ms: int = 3_600_000) -> DataFrame:
+def decode_scored_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode the scored topic read as a stream; one row per offset."""
     folder = run_folder(spark, "decode_scored_messages")
     raw = read_scored_messages(spark, table_path(tables_dir, "scored_messages"), streaming=True)
-    once = raw.withWatermark("msg_ts", f"{int(delay_ms)} milliseconds").dropDuplicatesWithinWatermark(["msg_offset"])
+    once = distinct_messages(raw)
     decoded = S.decode_scored_messages(once)
     q = decoded.writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start(f"{folder}/decoded")
     q.awaitTermination()

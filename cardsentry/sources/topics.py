@@ -61,5 +61,9 @@ def read_scored_messages(
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per offset: rows that repeat an offset are copies of one message."""
-    return messages.dropDuplicates(["msg_offset"])
+    """One row per partition and offset: rows that repeat both are copies of one message.
+
+    On a stream this is exact however late a copy comes; the offsets seen are kept
+    in the query's state.
+    """
+    return messages.dropDuplicates([c for c in ("msg_partition", "msg_offset") if c in messages.columns])

@@ -96,7 +96,10 @@ def haversine_np(lat1, lon1, lat2, lon2):
 
 
 def score_card(pdf: pd.DataFrame, prior: tuple | None, cfg: RuleConfig, clock: str):
-    """Score one card's new events (any order, copies allowed) after state ``prior``.
+    """Score one card's new events (any order, without copies) after state ``prior``.
+
+    A message that arrives after later ones of its card is scored at the card's
+    latest time, like any other.
 
     Returns the scored frame and the new state tuple.
     """
@@ -105,13 +108,11 @@ def score_card(pdf: pd.DataFrame, prior: tuple | None, cfg: RuleConfig, clock: s
     if prior is not None:
         recent_txt, has_loc, last_lat, last_lon, last_loc_ts, latest, last_offset = prior
         recent = [int(x) for x in recent_txt.split(",") if x] if recent_txt else []
-    pdf = pdf.sort_values("msg_offset", kind="stable").drop_duplicates("msg_offset")
-    if last_offset is not None:
-        pdf = pdf[pdf["msg_offset"] > last_offset]
+    pdf = pdf.sort_values("msg_offset", kind="stable")
     if pdf.empty:
         return pdf, prior
     raw_t = pdf["_t_in"].to_numpy(dtype="int64")
-    if clock == "event":
+    if clock in ("event", "arrival"):
         floor = np.iinfo("int64").min if latest is None else latest
         t = np.maximum.accumulate(np.maximum(raw_t, floor))
     elif clock == "processing":
@@ -163,7 +164,7 @@ def score_card(pdf: pd.DataFrame, prior: tuple | None, cfg: RuleConfig, clock: s
 
     keep = max(KEEP_RECENT, cfg.freq_threshold - 1)
     recent = (recent + [int(x) for x in t])[-keep:]
-    new_state = (",".join(str(x) for x in recent), bool(has_loc), last_lat, last_lon, last_loc_ts, int(t[-1]), int(pdf["msg_offset"].max()))
+    new_state = (",".join(str(x) for x in recent), bool(has_loc), last_lat, last_lon, last_loc_ts, int(t[-1]), max(int(pdf["msg_offset"].max()), last_offset or 0))
     out = pdf.assign(clock_ms=t, frequent=frequent, location_change=loc_change, distance_km=dist, has_distance=has_dist)
     return out, new_state
 

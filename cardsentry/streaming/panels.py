@@ -4,6 +4,8 @@ Counter rates are a windowed aggregation with a watermark: every sample goes
 to each evaluation time whose trailing window holds it, the samples of one
 series and time are gathered (at most one window's worth of scrapes), and the
 rate is emitted once, in append mode, when the watermark has passed that time.
+A sample reaches evaluation times up to one range ahead of it, so the watermark
+trails them by the range besides the delay that late samples are allowed.
 Windows still open when the input ends are closed from the landed samples.
 """
 
@@ -55,7 +57,7 @@ def start_counter_rate(
     samples = stream_table(spark, source, "metric_samples")
     picked = M.pick_series(samples, metric, matchers).where(~F.isnan("sample_value"))
     exploded = picked.withColumn("eval_ts_ms", F.explode(_eval_times_unbounded(F.col("ts_ms"), range_ms, step_ms)))
-    timed = exploded.withColumn("eval_ts", F.timestamp_millis("eval_ts_ms")).withWatermark("eval_ts", f"{int(delay_ms)} milliseconds")
+    timed = exploded.withColumn("eval_ts", F.timestamp_millis("eval_ts_ms")).withWatermark("eval_ts", f"{int(delay_ms) + int(range_ms)} milliseconds")
     agg = timed.groupBy("eval_ts", "eval_ts_ms", "series").agg(F.collect_list(F.struct("ts_ms", "sample_value")).alias("_s"))
     rates = agg.select("eval_ts_ms", "series", rate_of_samples(F.col("_s")).alias("rate")).where(F.col("rate").isNotNull())
     writer = rates.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)

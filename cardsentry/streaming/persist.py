@@ -1,8 +1,8 @@
 """The persistence job: the scored topic upserted into the result table.
 
 Each micro-batch of decoded, id-bearing scored messages is written as its own
-change-log folder, keyed by batch id, before the batch's offsets are
-committed.  A replayed batch rewrites the same folder, and the current table
+change-log folder, keyed by checkpoint and batch id, before the batch's offsets
+are committed; a run with a new checkpoint adds to the log.  A replayed batch rewrites the same folder, and the current table
 is the stored rows merged with the whole log by transaction id (highest
 offset wins, first write keeps the ingest time), so replaying any part of the
 topic leaves the table unchanged.  Parquet offers no in-place MERGE, and
@@ -13,6 +13,9 @@ materialised as a new snapshot whenever wanted.
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,8 +41,10 @@ LOG_SCHEMA = T.StructType(
 def start_persist(raw: DataFrame, log_path: str, checkpoint: str, available_now: bool = True, interval: str = "100 milliseconds") -> StreamingQuery:
     rows = storable(raw).select("transaction_id", "msg_offset", *MUTABLE_FIELDS, "anomaly_type", "detected_types")
 
+    run = hashlib.blake2b(checkpoint.encode(), digest_size=8).hexdigest()
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("ingest_ts", F.current_timestamp()).write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+        batch.withColumn("ingest_ts", F.current_timestamp()).write.mode("overwrite").parquet(f"{log_path}/batch_id={run}-{batch_id}")
 
     writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -49,7 +54,9 @@ def start_persist(raw: DataFrame, log_path: str, checkpoint: str, available_now:
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     try:
         return spark.read.schema(LOG_SCHEMA).parquet(log_path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # no batch was written yet
+            raise
         return spark.createDataFrame([], LOG_SCHEMA)
 
 

@@ -20,6 +20,7 @@ from cardsentry.config import DEFAULT_LIMIT, DEFAULT_VALUE, RuleConfig
 from cardsentry.functions.verdict import high_value, verdict_columns
 from cardsentry.operators.decode import decode_transactions
 from cardsentry.operators.encode import scored_json
+from cardsentry.sources.topics import distinct_messages
 from cardsentry.streaming.card_rules import apply_card_rules
 
 SCORED_SINK_SCHEMA = T.StructType(
@@ -51,7 +52,7 @@ SCORED_SINK_SCHEMA = T.StructType(
 
 def score_stream(raw: DataFrame, cfg: RuleConfig, now_ms: int, clock: str = "arrival") -> DataFrame:
     """Raw messages (stream or batch) to scored rows, one per accepted message."""
-    rules = apply_card_rules(decode_transactions(raw, now_ms), cfg, clock)
+    rules = apply_card_rules(decode_transactions(distinct_messages(raw), now_ms), cfg, clock)
     hv = high_value(
         F.coalesce(F.col("transaction_value"), F.lit(DEFAULT_VALUE)),
         F.coalesce(F.col("spending_limit"), F.lit(DEFAULT_LIMIT)),

@@ -1,14 +1,11 @@
-"""Plain-Python sequential versions of the rules, used to check the Spark jobs.
-
-Events are fed one by one per card in order, exactly as the rules are defined:
-a list of recent clocks for the frequency rule and the last located position
-for the location rule.
-"""
+"""The three card rules stated plainly in Python, used to check the Spark jobs."""
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections import defaultdict
+from itertools import accumulate
 
 
 def haversine(lat1, lon1, lat2, lon2):
@@ -21,50 +18,33 @@ def haversine(lat1, lon1, lat2, lon2):
     return 2 * 6371.0 * math.asin(math.sqrt(h))
 
 
-def is_nan(x):
-    return isinstance(x, float) and math.isnan(x)
-
-
-def none_if_nan_null(x):
-    return None if x is None or (isinstance(x, float) and x != x and False) else x
-
-
 def score_sequence(events, freq_window_ms=60000, freq_threshold=6, loc_km=1500.0, loc_window_ms=900000, monotone_clock=False):
-    """events: dicts with key, t, order, lat, lon, value, limit.  Returns {order: (hv, fr, lc, dist, gap, prev)}."""
-    by_key = defaultdict(list)
-    for e in events:
-        by_key[e["key"]].append(e)
+    """events: dicts with key, t, order, lat, lon, value, limit.  Returns {order: (hv, fr, lc, dist, gap, prev, clock)}.
+
+    Every event is judged on its own, by looking back over the earlier events of its card.
+    """
+    cards = defaultdict(list)
+    for e in sorted(events, key=lambda e: e["order"]):
+        cards[e["key"]].append(e)
     out = {}
-    for key, evs in by_key.items():
-        evs.sort(key=lambda e: e["order"])
-        buf = []
-        last = None
-        latest = None
-        for e in evs:
-            t = e["t"]
-            if monotone_clock:
-                latest = t if latest is None else max(latest, t)
-                t = latest
-            v = 0.0 if e["value"] is None else e["value"]
-            lim = 1e12 if e["limit"] is None else e["limit"]
-            hv = (not is_nan(v)) and (not is_nan(lim)) and v > lim
-            fr = False
-            if freq_threshold > 0 and freq_window_ms > 0:
-                buf.append(t)
-                buf = [x for x in buf if x >= t - freq_window_ms]
-                fr = len(buf) >= freq_threshold
-            lc = False
-            dist = gap = prev = None
-            lat, lon = e["lat"], e["lon"]
-            if lat is not None and lon is not None:
-                if last is not None:
-                    prev = last
-                    gap = t - last[2]
-                    dist = haversine(last[0], last[1], lat, lon)
-                    if loc_km > 0 and loc_window_ms > 0 and gap <= loc_window_ms and not math.isnan(dist) and dist >= loc_km:
-                        lc = True
-                last = (lat, lon, t)
-            out[e["order"]] = (hv, fr, lc, dist, gap, prev, t)
+    for card in cards.values():
+        clocks = [e["t"] for e in card]
+        if monotone_clock:
+            clocks = list(accumulate(clocks, max))
+        places = [i for i, e in enumerate(card) if e["lat"] is not None and e["lon"] is not None]
+        for i, e in enumerate(card):
+            amount = 0.0 if e["value"] is None else e["value"]
+            limit = 1e12 if e["limit"] is None else e["limit"]
+            earlier = sum(c >= clocks[i] - freq_window_ms for c in clocks[:i])
+            often = freq_threshold > 0 and freq_window_ms > 0 and earlier + 1 >= freq_threshold
+            before = places[: bisect_left(places, i)]
+            prev = dist = gap = None
+            if before and i in places[len(before) : len(before) + 1]:
+                from_ = card[before[-1]]
+                prev = (from_["lat"], from_["lon"], clocks[before[-1]])
+                dist, gap = haversine(prev[0], prev[1], e["lat"], e["lon"]), clocks[i] - prev[2]
+            jump = dist is not None and loc_km > 0 and 0 < loc_window_ms >= gap and dist >= loc_km
+            out[e["order"]] = (amount > limit, often, jump, dist, gap, prev, clocks[i])
     return out
 
 
