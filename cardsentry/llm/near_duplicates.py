@@ -6,10 +6,10 @@ its minwise tokens, and documents that agree on it go on to the same child.  Two
 sets of similarity s stay together at each step with probability s.  Nodes of few
 documents are compared exhaustively; larger ones branch on.
 
-In a node of any size, documents are also compared with a few pivots: some at random,
-and the one that shares most tokens with all others, which finds the original that a
-large group of copies was made from.  So the work grows with the number of
-documents, not with the pairs in a group.
+In a large node, documents are also compared with the one that shares most tokens
+with all others, which finds the original that a large group of copies was made from.
+Nodes that are still large at the last branching add a few pivots drawn at random.  So
+the work grows with the number of documents, not with the pairs in a group.
 
 Most links only repeat what others already say.  A first pass confirms one link per
 document; a second one only those between documents not yet in the same component.
@@ -35,7 +35,7 @@ TOKENS = 64  # minwise tokens of a document
 TREES = 16
 DEPTH = 5
 SMALL_NODE = 16
-DRAWN_PIVOTS = 3
+DRAWN_PIVOTS = 5
 
 _ROWS_PER_CHUNK = 4096
 
@@ -123,7 +123,8 @@ def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
     for level in range(DEPTH):
         rows = rows.withColumn("node", F.col("path")[level])
         central = F.shiftleft("weight", 20) + F.pmod(F.xxhash64("doc"), F.lit(1 << 20))
-        orders = {"central": central} | {f"drawn{k}": F.xxhash64("doc", "node", F.lit(k)) for k in range(DRAWN_PIVOTS)}
+        drawn = range(DRAWN_PIVOTS if level == DEPTH - 1 else 0)
+        orders = {"central": central} | {f"drawn{k}": F.xxhash64("doc", "node", F.lit(k)) for k in drawn}
         pivots = [F.max_by(c, order).alias(f"{name}_{c}") for name, order in orders.items() for c in ("doc", "s1", "s2", "weight")]
         nodes = rows.groupBy("node").agg(F.count("*").alias("n"), *pivots).where("n > 1")
         shared = landed(rows.join(nodes, "node"), "near_duplicates")
