@@ -35,7 +35,7 @@ TOKENS = 64  # minwise tokens of a document
 TREES = 16
 DEPTH = 5
 SMALL_NODE = 16
-DRAWN_PIVOTS = 5
+DRAWN_PIVOTS = 12
 
 _ROWS_PER_CHUNK = 4096
 
