@@ -41,7 +41,7 @@ def scored_json(scored: DataFrame) -> DataFrame:
 
 
 def history_json(history: DataFrame) -> DataFrame:
-    """Raw-transaction JSON per history row, keyed by card id."""
+    """Raw-transaction JSON per history row, keyed by card id; the producer time stays for ordering."""
     payload = F.struct(
         "transaction_id",
         "producer_ts_ms",
@@ -52,7 +52,7 @@ def history_json(history: DataFrame) -> DataFrame:
         "spending_limit",
         "anomaly",
     )
-    return history.select("seq", F.col("card_id").alias("msg_key"), F.to_json(payload, JSON_OPTIONS).alias("msg_value"))
+    return history.select("seq", "producer_ts_ms", F.col("card_id").alias("msg_key"), F.to_json(payload, JSON_OPTIONS).alias("msg_value"))
 
 
 def keyed_layout(messages: DataFrame, partitions: int | None = None, order: tuple = ("producer_ts_ms", "seq")) -> DataFrame:

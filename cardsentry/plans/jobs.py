@@ -304,8 +304,7 @@ def write_result_lookup_layout(spark: SparkSession, tables_dir: str) -> DataFram
 def replay_history_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish history as raw JSON keyed by card, a card's messages together and in time order."""
     folder = run_folder(spark, "replay_history_to_topic")
-    history = read_table(spark, tables_dir, "txn_history")
-    messages = E.history_json(history).join(history.select("seq", "producer_ts_ms"), "seq")
+    messages = E.history_json(read_table(spark, tables_dir, "txn_history"))
     E.keyed_layout(messages).drop("producer_ts_ms").write.parquet(f"{folder}/topic")
     return spark.read.schema("seq BIGINT, msg_key STRING, msg_value STRING").parquet(f"{folder}/topic")
 
