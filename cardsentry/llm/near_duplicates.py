@@ -13,8 +13,8 @@ the work grows with the number of documents, not with the pairs in a group.
 
 Most links only repeat what others already say.  A first pass confirms one link per
 document; a second one only those between documents not yet in the same component.
-Sketches of two bits per minwise token rule out most pairs; every link is confirmed
-on the full shingle sets, made again from the whole texts.
+Sketches of one bit for each of 256 minwise hashes rule out most pairs; every link is
+confirmed on the full shingle sets, made again from the whole texts.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ from cardsentry.llm.components import connected_components
 from cardsentry.llm.tables import landed
 from cardsentry.llm.words import mix, shingles, split_words, text_chunks
 
-TOKENS = 64  # minwise tokens of a document
+TOKENS = 64  # minwise tokens of a document that branch the trees
+SKETCH = ["s1", "s2", "s3", "s4"]  # 64 bits each, one of every minwise hash
 TREES = 16
 DEPTH = 5
 SMALL_NODE = 16
@@ -50,9 +51,9 @@ def shingle_keys(texts: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndar
 
 
 def minwise(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The minwise tokens (documents x TOKENS) of consecutive runs of shingle hashes."""
-    draw = np.random.default_rng(64)
-    flip, scale = draw.integers(0, 2**32, TOKENS, dtype=np.uint32), draw.integers(0, 2**31, TOKENS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    """The minwise hashes (documents x 64 per sketch word) of consecutive runs of shingle hashes."""
+    draw, n = np.random.default_rng(64), 64 * len(SKETCH)
+    flip, scale = draw.integers(0, 2**32, n, dtype=np.uint32), draw.integers(0, 2**31, n, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     short = (values >> np.uint64(8)).astype(np.uint32)
     return np.stack([np.minimum.reduceat((short ^ f) * s, starts) for f, s in zip(flip, scale)], axis=1)
 
@@ -70,9 +71,9 @@ def tree_paths(tokens: np.ndarray) -> np.ndarray:
 
 
 def sketches(tokens: np.ndarray) -> np.ndarray:
-    """Two 64-bit words with two bits of every minwise token."""
-    bits = ((tokens * np.uint32(0x85EBCA6B)) >> np.uint32(30)).astype(np.uint64).reshape(len(tokens), 2, TOKENS // 2)
-    return np.bitwise_or.reduce(bits << (np.arange(TOKENS // 2, dtype=np.uint64) * np.uint64(2)), axis=2)
+    """One bit of every minwise hash, as 64-bit words."""
+    bits = ((tokens * np.uint32(0x85EBCA6B)) >> np.uint32(31)).astype(np.uint64).reshape(len(tokens), len(SKETCH), 64)
+    return np.bitwise_or.reduce(bits << np.arange(64, dtype=np.uint64), axis=2)
 
 
 def document_sets(documents: DataFrame, size: int) -> DataFrame:
@@ -85,37 +86,40 @@ def document_sets(documents: DataFrame, size: int) -> DataFrame:
                 count = np.bincount(row, minlength=rows)
                 some = np.flatnonzero(count)
                 hashes = keys << np.uint64(12)
-                print_a, print_b, sketch = np.zeros(rows, np.uint64), np.zeros(rows, np.uint64), np.zeros((rows, 2), np.uint64)
+                print_a, print_b, sketch = np.zeros(rows, np.uint64), np.zeros(rows, np.uint64), np.zeros((rows, len(SKETCH)), np.uint64)
                 paths = np.zeros((rows, TREES, DEPTH), np.uint64)
                 if len(some):
                     starts = (np.cumsum(count) - count)[some]
                     print_a[some] = np.add.reduceat(mix(hashes), starts)
                     print_b[some] = np.add.reduceat(mix(hashes ^ np.uint64(0x5BF03635)), starts)
                     tokens = minwise(hashes, starts)
-                    sketch[some], paths[some] = sketches(tokens), tree_paths(tokens)
+                    sketch[some], paths[some] = sketches(tokens), tree_paths(tokens[:, :TOKENS])
                 flat = pa.array(paths.reshape(-1).view(np.int64))
                 deep = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, DEPTH, dtype=np.int32)), flat)
                 deep = pa.ListArray.from_arrays(pa.array(np.arange(0, len(deep) + 1, TREES, dtype=np.int32)), deep)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, rows), pa.array(count.astype(np.int64)), *(pa.array(np.ascontiguousarray(x).view(np.int64)) for x in (print_a, print_b, sketch[:, 0], sketch[:, 1])), deep], names=["doc_id", "n_shingles", "print_a", "print_b", "s1", "s2", "paths"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, rows), pa.array(count.astype(np.int64)), *(pa.array(np.ascontiguousarray(x).view(np.int64)) for x in (print_a, print_b, *sketch.T)), deep], names=["doc_id", "n_shingles", "print_a", "print_b", *SKETCH, "paths"])
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id bigint, n_shingles bigint, print_a bigint, print_b bigint, s1 bigint, s2 bigint, paths array<array<bigint>>")
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, f"doc_id bigint, n_shingles bigint, print_a bigint, print_b bigint, {', '.join(f'{s} bigint' for s in SKETCH)}, paths array<array<bigint>>")
 
 
-def alike(percent: int, *other: str) -> Column:
-    """Whether two sketches may come from sets of ``percent`` similarity: at most four deviations off."""
-    chance = 0.75 * (1 - percent / 100)  # that two bits of a minwise token differ
-    most = math.ceil(TOKENS * chance + 4 * math.sqrt(TOKENS * chance * (1 - chance)))
+def alike(percent: int, other: str) -> Column:
+    """Whether a row's sketch and the one with prefix ``other`` may come from sets of ``percent`` similarity: at most four deviations off."""
+    n, chance = 64 * len(SKETCH), 0.5 * (1 - percent / 100)  # that the bits of a minwise hash differ
+    most = math.ceil(n * chance + 4 * math.sqrt(n * chance * (1 - chance)))
+    return sum((F.bit_count(F.col(s).bitwiseXOR(F.col(other + s))) for s in SKETCH), F.lit(0)) <= most
 
-    def differing(own: str, its: str) -> Column:
-        bits = F.col(own).bitwiseXOR(F.col(its))
-        return F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(F.lit(0x5555555555555555)))
 
-    return differing("s1", other[0]) + differing("s2", other[1]) <= most
+def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) with a < b met in small nodes or with a pivot; a_weight and b_weight are how much each shares with all others."""
 
+    def met(rows: DataFrame, other: str) -> DataFrame:
+        first = F.col("doc") < F.col(f"{other}_doc")
+        ends = {"a": first, "b": ~first}
+        ids = [F.when(own, F.col("doc")).otherwise(F.col(f"{other}_doc")).alias(end) for end, own in ends.items()]
+        weights = [F.when(own, F.col("weight")).otherwise(F.col(f"{other}_weight")).alias(f"{end}_weight") for end, own in ends.items()]
+        return rows.where((F.col("doc") != F.col(f"{other}_doc")) & alike(percent, f"{other}_")).select(*ids, *weights)
 
-def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """(doc, other, weight): pairs met in small nodes or with a pivot; weight is how much the other one shares."""
-    rows = sets.select("doc", "s1", "s2", F.explode("paths").alias("path")).withColumn("node", F.col("path")[0])
+    rows = sets.select("doc", *SKETCH, F.explode("paths").alias("path")).withColumn("node", F.col("path")[0])
     sizes = rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
     rows = landed(rows.join(sizes, "node"), "near_duplicates")
     rows = rows.drop("n").join(rows.groupBy("doc").agg(F.sum("n").alias("weight")), "doc")
@@ -125,18 +129,17 @@ def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
         central = F.shiftleft("weight", 20) + F.pmod(F.xxhash64("doc"), F.lit(1 << 20))
         drawn = range(DRAWN_PIVOTS if level == DEPTH - 1 else 0)
         orders = {"central": central} | {f"drawn{k}": F.xxhash64("doc", "node", F.lit(k)) for k in drawn}
-        pivots = [F.max_by(c, order).alias(f"{name}_{c}") for name, order in orders.items() for c in ("doc", "s1", "s2", "weight")]
+        pivots = [F.max_by(c, order).alias(f"{name}_{c}") for name, order in orders.items() for c in ("doc", *SKETCH, "weight")]
         nodes = rows.groupBy("node").agg(F.count("*").alias("n"), *pivots).where("n > 1")
         shared = landed(rows.join(nodes, "node"), "near_duplicates")
         small = shared.where(F.col("n") <= SMALL_NODE)
-        other = small.select("node", *(F.col(c).alias(f"o_{c}") for c in ("doc", "s1", "s2", "weight")))
-        here = small.join(other, "node").where((F.col("doc") != F.col("o_doc")) & alike(percent, "o_s1", "o_s2")).select("doc", F.col("o_doc").alias("other"), F.col("o_weight").alias("weight"))
+        other = small.select("node", *(F.col(c).alias(f"o_{c}") for c in ("doc", *SKETCH, "weight")))
+        here = met(small.join(other, "node").where("doc < o_doc"), "o")
         large = shared.where(F.col("n") > SMALL_NODE)
         for name in orders:
-            met = large.where((F.col("doc") != F.col(f"{name}_doc")) & alike(percent, f"{name}_s1", f"{name}_s2"))
-            here = here.unionByName(met.select("doc", F.col(f"{name}_doc").alias("other"), F.col(f"{name}_weight").alias("weight")))
+            here = here.unionByName(met(large, name))
         pairs = here if pairs is None else pairs.unionByName(here)
-        rows = large.select("doc", "s1", "s2", "path", "weight")
+        rows = large.select("doc", *SKETCH, "path", "weight")
     return landed(pairs.distinct(), "near_duplicates")
 
 
@@ -175,18 +178,17 @@ def near_duplicates(documents: DataFrame, *, shingle_words: int = 5, percent: in
     sets = landed(document_sets(documents, shingle_words), "near_duplicates")
     same = ["n_shingles", "print_a", "print_b"]
     first = sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("doc"))
-    distinct = sets.join(first, same).where("doc_id = doc").dropDuplicates(["doc"]).select("doc", "s1", "s2", "paths")
+    distinct = sets.join(first, same).where("doc_id = doc").dropDuplicates(["doc"]).select("doc", *SKETCH, "paths")
     pairs = candidate_pairs(distinct, percent)
 
-    def ordered(found: DataFrame) -> DataFrame:
-        return found.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
-
-    best = landed(ordered(pairs.groupBy("doc").agg(F.max_by("other", F.struct("weight", "other")).alias("other"))), "near_duplicates")
+    ways = [pairs.select(F.col(own).alias("doc"), F.col(its).alias("other"), F.col(f"{its}_weight").alias("weight")) for own, its in ("ab", "ba")]
+    best = ways[0].unionByName(ways[1]).groupBy("doc").agg(F.max_by("other", F.struct("weight", "other")).alias("other"))
+    best = landed(best.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct(), "near_duplicates")
     links = landed(confirmed(best, documents, shingle_words, percent), "near_duplicates")
     found = landed(connected_components(links), "near_duplicates")
-    part = {k: found.select(F.col("node").alias(k), F.col("component").alias(f"{k}_component")) for k in ("doc", "other")}
-    apart = pairs.join(part["doc"], "doc", "left").join(part["other"], "other", "left").where(F.coalesce("doc_component", "doc") != F.coalesce("other_component", "other"))
-    more = landed(confirmed(ordered(apart).join(best, ["a", "b"], "left_anti"), documents, shingle_words, percent), "near_duplicates")
+    part = {k: found.select(F.col("node").alias(k), F.col("component").alias(f"{k}_component")) for k in "ab"}
+    apart = pairs.select("a", "b").join(part["a"], "a", "left").join(part["b"], "b", "left").where(F.coalesce("a_component", "a") != F.coalesce("b_component", "b")).select("a", "b")
+    more = landed(confirmed(apart.join(best, ["a", "b"], "left_anti"), documents, shingle_words, percent), "near_duplicates")
     final = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)).select(F.col("node").alias("doc"), "component")
 
     heads = first.join(final, "doc", "left").select(*same, F.coalesce("component", "doc").alias("component_id"))
