@@ -32,8 +32,14 @@ def _seed_events(saved: DataFrame) -> DataFrame:
     ).where(F.col("_t").isNotNull())
 
 
-def resume_scoring(decoded: DataFrame, saved: DataFrame, cfg: RuleConfig = RuleConfig()) -> DataFrame:
-    """Scored rows of the decoded messages after seeding each card from ``saved``; adds ``clock_ms``."""
+def resume_scoring(decoded: DataFrame, saved: DataFrame, cfg: RuleConfig = RuleConfig(), keep: int = KEEP) -> DataFrame:
+    """Scored rows of the decoded messages after seeding each card from ``saved``; adds ``clock_ms``.
+
+    ``keep`` is how many clocks the state was saved with; the frequency rule needs
+    one less than its threshold.
+    """
+    if cfg.freq_on and cfg.freq_threshold - 1 > keep:
+        raise ValueError(f"a threshold of {cfg.freq_threshold} needs {cfg.freq_threshold - 1} saved clocks per card, the state has {keep}")
     floors = saved.select("card_key", F.col("latest_ts_ms").alias("_floor"))
     msgs = decoded.join(floors, "card_key", "left").withColumn(
         "_t", F.greatest(F.unix_millis("msg_ts"), F.coalesce(F.col("_floor"), F.lit(-(2**62)).cast("long")))

@@ -1,8 +1,8 @@
 """Upserts of scored messages into the result table, keyed by transaction id.
 
 The merge is a union of stored rows and incoming messages followed by one
-aggregation per id: the incoming message with the highest offset sets the ten
-mutable fields (nulls included), and the stored row keeps its rule details and
+aggregation per id: the latest incoming message (by broker time, then offset,
+so that messages of several partitions compare) sets the ten mutable fields (nulls included), and the stored row keeps its rule details and
 first ingest time.  Aggregates combine map-side, so an id that appears very
 often does not gather in one task, and merging the same messages twice gives
 the same table.
@@ -27,7 +27,7 @@ def _now(now_ms: int):
 def merge(current: DataFrame, incoming: DataFrame, keep_payload: bool = False, ingest_col: str | None = None, now_ms: int | None = None) -> DataFrame:
     """Resolve stored rows plus incoming writes to one current row per id.
 
-    ``incoming`` holds ``transaction_id, msg_offset``, the ten fields,
+    ``incoming`` holds ``transaction_id, msg_ts, msg_offset``, the ten fields,
     ``anomaly_type`` and ``detected_types``, and the write time either in
     ``ingest_col`` or as ``now_ms`` for all of them.  A new id takes its rule
     details from its first write when ``keep_payload`` is set, else null.
@@ -36,7 +36,7 @@ def merge(current: DataFrame, incoming: DataFrame, keep_payload: bool = False, i
     inc = incoming.select(
         "transaction_id",
         F.lit(1).alias("_src"),
-        F.col("msg_offset").cast("long").alias("_ord"),
+        F.struct("msg_ts", F.col("msg_offset").cast("long").alias("msg_offset")).alias("_ord"),
         *TEN,
         "anomaly_type",
         "detected_types",
@@ -45,7 +45,7 @@ def merge(current: DataFrame, incoming: DataFrame, keep_payload: bool = False, i
     cur = current.select(
         "transaction_id",
         F.lit(0).alias("_src"),
-        F.lit(None).cast("long").alias("_ord"),
+        F.lit(None).cast("struct<msg_ts: timestamp, msg_offset: bigint>").alias("_ord"),
         *TEN,
         "anomaly_type",
         "detected_types",

@@ -4,13 +4,16 @@ Every function takes ``(spark, tables_dir)``, reads the Parquet tables it
 needs from that folder with their fixed schemas and returns the result as a
 DataFrame.  Streaming jobs run their queries to completion over what has
 landed (``availableNow``) in a fresh run folder below the session's shared
-checkpoint folder, and return the sink read back.  Keyword arguments expose
+checkpoint folder, and return the sink read back.  Given a ``folder`` of their
+own, they keep output and checkpoints there, and the next run with the same folder
+goes on where the last one stopped.  Keyword arguments expose
 each job's parameters with their defaults.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,9 +69,9 @@ def _landed_decoded(spark: SparkSession, folder: str, tables_dir: str, now_ms: i
 # ---------------------------------------------------------------- raw topic
 
 
-def read_txn_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_txn_messages_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Land the raw topic from its earliest offset, once per offset, text unchanged."""
-    folder = run_folder(spark, "read_txn_messages")
+    folder = folder or run_folder(spark, "read_txn_messages")
     raw = read_txn_messages(spark, table_path(tables_dir, "txn_messages"), streaming=True)
     once = distinct_messages(raw)
     q = once.writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start(f"{folder}/landed")
@@ -159,53 +162,61 @@ def rule_parameter_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- scoring as a stream
 
 
-def _run_scoring(spark: SparkSession, tables_dir: str, name: str, now_ms: int | None, cfg: RuleConfig, clock: str) -> tuple[str, DataFrame]:
-    folder = run_folder(spark, name)
+def _run_scoring(spark: SparkSession, tables_dir: str, name: str, now_ms: int | None, cfg: RuleConfig, clock: str, folder: str | None = None) -> tuple[str, DataFrame]:
+    folder = folder or run_folder(spark, name)
     raw = read_txn_messages(spark, table_path(tables_dir, "txn_messages"), streaming=True)
     q = ST.start_scoring(raw, f"{folder}/scored", f"{folder}/checkpoint/scoring", cfg, _now(now_ms), clock)
     q.awaitTermination()
     return folder, ST.read_scored_sink(spark, f"{folder}/scored")
 
 
-def score_message_stream(spark: SparkSession, tables_dir: str, now_ms: int | None = None, cfg: RuleConfig = RuleConfig()) -> DataFrame:
+def score_message_stream(spark: SparkSession, tables_dir: str, now_ms: int | None = None, cfg: RuleConfig = RuleConfig(), folder: str | None = None) -> DataFrame:
     """The scoring job: raw topic as a stream, per-card rules on broker time; scored rows read back."""
-    folder, scored = _run_scoring(spark, tables_dir, "score_message_stream", now_ms, cfg, "arrival")
+    folder, scored = _run_scoring(spark, tables_dir, "score_message_stream", now_ms, cfg, "arrival", folder)
     ST.start_publish(spark, f"{folder}/scored", f"{folder}/published", f"{folder}/checkpoint/publish").awaitTermination()
     return scored.select(*SCORED_MESSAGE_COLUMNS)
 
 
-def stream_score_event_time(spark: SparkSession, tables_dir: str, now_ms: int | None = None, cfg: RuleConfig = RuleConfig()) -> DataFrame:
+def stream_score_event_time(spark: SparkSession, tables_dir: str, now_ms: int | None = None, cfg: RuleConfig = RuleConfig(), folder: str | None = None) -> DataFrame:
     """The scoring job on event time: late messages are scored at their card's latest time."""
-    folder, scored = _run_scoring(spark, tables_dir, "stream_score_event_time", now_ms, cfg, "event")
+    folder, scored = _run_scoring(spark, tables_dir, "stream_score_event_time", now_ms, cfg, "event", folder)
     ST.start_publish(spark, f"{folder}/scored", f"{folder}/published", f"{folder}/checkpoint/publish").awaitTermination()
     return scored.select(*SCORED_MESSAGE_COLUMNS)
 
 
-def score_by_processing_time(spark: SparkSession, tables_dir: str, now_ms: int | None = None, cfg: RuleConfig = RuleConfig()) -> DataFrame:
+def score_by_processing_time(spark: SparkSession, tables_dir: str, now_ms: int | None = None, cfg: RuleConfig = RuleConfig(), folder: str | None = None) -> DataFrame:
     """The scoring job clocked by the wall time at which each message is processed."""
-    _, scored = _run_scoring(spark, tables_dir, "score_by_processing_time", now_ms, cfg, "processing")
+    _, scored = _run_scoring(spark, tables_dir, "score_by_processing_time", now_ms, cfg, "processing", folder)
     return scored.select(*SCORED_MESSAGE_COLUMNS)
 
 
-def stream_frequent(spark: SparkSession, tables_dir: str, now_ms: int | None = None, cfg: RuleConfig = RuleConfig()) -> DataFrame:
-    _, scored = _run_scoring(spark, tables_dir, "stream_frequent", now_ms, cfg, "arrival")
+def stream_frequent(spark: SparkSession, tables_dir: str, now_ms: int | None = None, cfg: RuleConfig = RuleConfig(), folder: str | None = None) -> DataFrame:
+    _, scored = _run_scoring(spark, tables_dir, "stream_frequent", now_ms, cfg, "arrival", folder)
     return scored.select("msg_offset", "card_key", "frequent")
 
 
-def stream_location_change(spark: SparkSession, tables_dir: str, now_ms: int | None = None, cfg: RuleConfig = RuleConfig()) -> DataFrame:
-    _, scored = _run_scoring(spark, tables_dir, "stream_location_change", now_ms, cfg, "arrival")
+def stream_location_change(spark: SparkSession, tables_dir: str, now_ms: int | None = None, cfg: RuleConfig = RuleConfig(), folder: str | None = None) -> DataFrame:
+    _, scored = _run_scoring(spark, tables_dir, "stream_location_change", now_ms, cfg, "arrival", folder)
     return scored.select("msg_offset", "card_key", "distance_km", "location_change")
 
 
-def publish_scored_json(spark: SparkSession, tables_dir: str, now_ms: int | None = None, cfg: RuleConfig = RuleConfig()) -> DataFrame:
-    folder, _ = _run_scoring(spark, tables_dir, "publish_scored_json", now_ms, cfg, "arrival")
+def publish_scored_json(spark: SparkSession, tables_dir: str, now_ms: int | None = None, cfg: RuleConfig = RuleConfig(), folder: str | None = None) -> DataFrame:
+    folder, _ = _run_scoring(spark, tables_dir, "publish_scored_json", now_ms, cfg, "arrival", folder)
     ST.start_publish(spark, f"{folder}/scored", f"{folder}/published", f"{folder}/checkpoint/publish").awaitTermination()
     return spark.read.schema("msg_offset BIGINT, msg_value STRING").parquet(f"{folder}/published")
 
 
-def alert_feed(spark: SparkSession, tables_dir: str, now_ms: int | None = None, cfg: RuleConfig = RuleConfig()) -> DataFrame:
-    folder, _ = _run_scoring(spark, tables_dir, "alert_feed", now_ms, cfg, "arrival")
-    ST.start_alerts(spark, f"{folder}/scored", f"{folder}/alerts", f"{folder}/checkpoint/alerts").awaitTermination()
+def alert_feed(spark: SparkSession, tables_dir: str, now_ms: int | None = None, cfg: RuleConfig = RuleConfig(), folder: str | None = None) -> DataFrame:
+    """Flagged messages, emitted by a query of its own while scoring runs."""
+    folder = folder or run_folder(spark, "alert_feed")
+    raw = read_txn_messages(spark, table_path(tables_dir, "txn_messages"), streaming=True)
+    scoring = ST.start_scoring(raw, f"{folder}/scored", f"{folder}/checkpoint/scoring", cfg, _now(now_ms), "arrival")
+    feed = ST.start_alerts(spark, f"{folder}/scored", f"{folder}/alerts", f"{folder}/checkpoint/alerts", available_now=False, interval="1 second")
+    try:
+        scoring.awaitTermination()
+        feed.processAllAvailable()
+    finally:
+        feed.stop()
     return spark.read.schema("msg_offset BIGINT, card_id STRING, detected_types STRING").parquet(f"{folder}/alerts")
 
 
@@ -238,9 +249,9 @@ def _storable(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.storable(read_table(spark, tables_dir, "scored_messages"))
 
 
-def decode_scored_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def decode_scored_messages_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Decode the scored topic read as a stream; one row per offset."""
-    folder = run_folder(spark, "decode_scored_messages")
+    folder = folder or run_folder(spark, "decode_scored_messages")
     raw = read_scored_messages(spark, table_path(tables_dir, "scored_messages"), streaming=True)
     once = distinct_messages(raw)
     decoded = S.decode_scored_messages(once)
@@ -276,23 +287,23 @@ def upsert_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.upsert_stats(read_table(spark, tables_dir, "result_store"), kept)
 
 
-def _run_persist(spark: SparkSession, tables_dir: str, name: str, keep_payload: bool) -> DataFrame:
-    from cardsentry.streaming.persist import current_table, start_persist
+def _run_persist(spark: SparkSession, tables_dir: str, name: str, keep_payload: bool, folder: str | None) -> DataFrame:
+    from cardsentry.streaming.persist import start_persist, write_table
 
-    folder = run_folder(spark, name)
+    folder = folder or run_folder(spark, name)
     raw = read_scored_messages(spark, table_path(tables_dir, "scored_messages"), streaming=True)
     start_persist(raw, f"{folder}/log", f"{folder}/checkpoint").awaitTermination()
-    return current_table(spark, read_table(spark, tables_dir, "result_store"), f"{folder}/log", keep_payload)
+    return write_table(spark, read_table(spark, tables_dir, "result_store"), f"{folder}/log", f"{folder}/tables/{uuid.uuid4().hex}", keep_payload)
 
 
-def persist_scored_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def persist_scored_stream(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The persistence job: scored topic as a stream, upserted per micro-batch, replay-safe."""
-    return _run_persist(spark, tables_dir, "persist_scored_stream", keep_payload=False)
+    return _run_persist(spark, tables_dir, "persist_scored_stream", keep_payload=False, folder=folder)
 
 
-def persist_scored_keep_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
+def persist_scored_keep_payload(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The persistence job with the fallback write that stores a new id whole on first sight."""
-    return _run_persist(spark, tables_dir, "persist_scored_keep_payload", keep_payload=True)
+    return _run_persist(spark, tables_dir, "persist_scored_keep_payload", keep_payload=True, folder=folder)
 
 
 def write_result_lookup_layout(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,12 +3,12 @@
 Each micro-batch of decoded, id-bearing scored messages is written as its own
 change-log folder, keyed by checkpoint and batch id, before the batch's offsets
 are committed; a run with a new checkpoint adds to the log.  A replayed batch rewrites the same folder, and the current table
-is the stored rows merged with the whole log by transaction id (highest
-offset wins, first write keeps the ingest time), so replaying any part of the
+is the stored rows merged with the whole log by transaction id (the latest
+message wins, first write keeps the ingest time), so replaying any part of the
 topic leaves the table unchanged.  Parquet offers no in-place MERGE, and
 rewriting the table per micro-batch would cost the whole table each time; the
-log keeps each batch's cost proportional to its size, and the merge can be
-materialised as a new snapshot whenever wanted.
+log keeps each batch's cost proportional to its size, and ``write_table`` stores
+the merged table at a new path for readers.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from cardsentry.schemas import RESULT_STORE
 
 _TYPES = {f.name: f.dataType for f in RESULT_STORE.fields}
 LOG_SCHEMA = T.StructType(
-    [T.StructField("transaction_id", T.StringType()), T.StructField("msg_offset", T.LongType())]
+    [T.StructField("transaction_id", T.StringType()), T.StructField("msg_ts", T.TimestampType()), T.StructField("msg_offset", T.LongType())]
     + [T.StructField(c, _TYPES[c]) for c in MUTABLE_FIELDS]
     + [
         T.StructField("anomaly_type", T.StringType()),
@@ -39,7 +39,7 @@ LOG_SCHEMA = T.StructType(
 
 
 def start_persist(raw: DataFrame, log_path: str, checkpoint: str, available_now: bool = True, interval: str = "100 milliseconds") -> StreamingQuery:
-    rows = storable(raw).select("transaction_id", "msg_offset", *MUTABLE_FIELDS, "anomaly_type", "detected_types")
+    rows = storable(raw).select("transaction_id", "msg_ts", "msg_offset", *MUTABLE_FIELDS, "anomaly_type", "detected_types")
 
     run = hashlib.blake2b(checkpoint.encode(), digest_size=8).hexdigest()
 
@@ -63,3 +63,9 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame:
 def current_table(spark: SparkSession, stored: DataFrame, log_path: str, keep_payload: bool = False) -> DataFrame:
     """The result table: ``stored`` merged with every logged batch."""
     return merge(stored, read_log(spark, log_path), keep_payload=keep_payload, ingest_col="ingest_ts")
+
+
+def write_table(spark: SparkSession, stored: DataFrame, log_path: str, table_path: str, keep_payload: bool = False) -> DataFrame:
+    """Store the current result table at ``table_path``, which must be new, and read it back."""
+    current_table(spark, stored, log_path, keep_payload).write.parquet(table_path)
+    return spark.read.schema(RESULT_STORE).parquet(table_path)

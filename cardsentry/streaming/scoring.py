@@ -89,10 +89,24 @@ def read_scored_sink(spark: SparkSession, sink_path: str, streaming: bool = Fals
     return reader.schema(SCORED_SINK_SCHEMA).parquet(sink_path)
 
 
-def start_publish(spark: SparkSession, scored_path: str, topic_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Publish every scored row as one unkeyed JSON message."""
+def start_publish(
+    spark: SparkSession,
+    scored_path: str,
+    topic_path: str | None,
+    checkpoint: str,
+    available_now: bool = True,
+    sink_format: str = "parquet",
+    sink_options: dict | None = None,
+) -> StreamingQuery:
+    """Publish every scored row as one unkeyed JSON message.
+
+    ``sink_format="kafka"`` sends them to the topic named in ``sink_options``
+    (``topic`` and ``kafka.bootstrap.servers``), with ``topic_path`` None.
+    """
     messages = scored_json(read_scored_sink(spark, scored_path, streaming=True))
-    writer = messages.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    if sink_format == "kafka":
+        messages = messages.select(F.col("msg_value").alias("value"))
+    writer = messages.writeStream.format(sink_format).options(**(sink_options or {})).outputMode("append").option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, "10 seconds").start(topic_path)
 
 
@@ -101,11 +115,11 @@ def alerts(scored: DataFrame) -> DataFrame:
     return scored.where(F.col("anomaly")).select("msg_offset", "card_id", "detected_types")
 
 
-def start_alerts(spark: SparkSession, scored_path: str, alert_path: str, checkpoint: str, available_now: bool = True, sink_format: str = "parquet") -> StreamingQuery:
+def start_alerts(spark: SparkSession, scored_path: str, alert_path: str, checkpoint: str, available_now: bool = True, sink_format: str = "parquet", interval: str = "10 seconds") -> StreamingQuery:
     """Emit alerts continuously to their own sink (``console`` works too)."""
     feed = alerts(read_scored_sink(spark, scored_path, streaming=True))
     writer = feed.writeStream.format(sink_format).outputMode("append").option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, "10 seconds").start(alert_path)
+    return _trigger(writer, available_now, interval).start(alert_path)
 
 
 def start_anomaly_counts(

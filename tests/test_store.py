@@ -13,8 +13,8 @@ T2 = 2_000_000
 
 
 def incoming(spark, rows):
-    cols = ["transaction_id", "msg_offset", *MUTABLE_FIELDS, "anomaly_type", "detected_types"]
-    schema = "transaction_id string, msg_offset bigint, producer_ts_ms bigint, proc_ts_ms bigint, card_id string, user_id string, latitude double, longitude double, transaction_value double, spending_limit double, ground_truth_anomaly string, anomaly boolean, anomaly_type string, detected_types string"
+    cols = ["transaction_id", "msg_ts", "msg_offset", *MUTABLE_FIELDS, "anomaly_type", "detected_types"]
+    schema = "transaction_id string, msg_ts timestamp, msg_offset bigint, producer_ts_ms bigint, proc_ts_ms bigint, card_id string, user_id string, latitude double, longitude double, transaction_value double, spending_limit double, ground_truth_anomaly string, anomaly boolean, anomaly_type string, detected_types string"
     data = [tuple(r.get(c) for c in cols) for r in rows]
     return spark.createDataFrame(data, schema)
 
@@ -55,6 +55,16 @@ def test_highest_offset_wins_and_first_payload_kept(spark):
     assert r["transaction_value"] == 3.0 and r["anomaly_type"] is None
 
 
+def test_a_later_message_wins_whatever_its_partition_counts(spark):
+    early, late = dt.datetime(2026, 11, 2, 10), dt.datetime(2026, 11, 2, 11)
+    b = incoming(spark, [
+        {"transaction_id": "n", "msg_ts": late, "msg_offset": 3, "transaction_value": 2.0, "anomaly_type": "later"},
+        {"transaction_id": "n", "msg_ts": early, "msg_offset": 900, "transaction_value": 1.0, "anomaly_type": "first"},
+    ])
+    r = U.upsert_keep_payload(empty_store(spark), b, T1).collect()[0]
+    assert r["transaction_value"] == 2.0 and r["anomaly_type"] == "first"
+
+
 def test_upsert_stats_counts_sequential_writes(spark):
     b = incoming(spark, [
         {"transaction_id": "a", "msg_offset": 1, "transaction_value": 1.0},
