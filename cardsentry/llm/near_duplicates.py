@@ -11,6 +11,11 @@ with all others, which finds the original that a large group of copies was made
 Nodes that are still large at the last branching add a few pivots drawn at random.  So
 the work grows with the number of documents, not with the pairs in a group.
 
+That leaves the documents of large nodes that no pivot has joined.  There, all documents
+outside the node's largest component are compared with the whole node, by counting common
+shingles as matrix products.  Where too many are outside, the node branches on first, by
+so many tokens that a pair at the threshold is expected to stay together in one child.
+
 Most links only repeat what others already say.  A first pass confirms one link per
 document; a second one only those between documents not yet in the same component.
 Sketches of one bit for each of 256 minwise hashes rule out most pairs; every link is
@@ -37,6 +42,7 @@ TREES = 16
 DEPTH = 5
 SMALL_NODE = 16
 DRAWN_PIVOTS = 12
+BLOCK = 1024  # documents of a large node that are compared with each other at once
 
 _ROWS_PER_CHUNK = 4096
 
@@ -109,8 +115,11 @@ def alike(percent: int, other: str) -> Column:
     return sum((F.bit_count(F.col(s).bitwiseXOR(F.col(other + s))) for s in SKETCH), F.lit(0)) <= most
 
 
-def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) with a < b met in small nodes or with a pivot; a_weight and b_weight are how much each shares with all others."""
+def candidate_pairs(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) with a < b met in small nodes or with a pivot, and the rows (doc, node) of the nodes that stay large.
+
+    a_weight and b_weight are how much each document shares with all others.
+    """
 
     def met(rows: DataFrame, other: str) -> DataFrame:
         first = F.col("doc") < F.col(f"{other}_doc")
@@ -140,7 +149,82 @@ def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
             here = here.unionByName(met(large, name))
         pairs = here if pairs is None else pairs.unionByName(here)
         rows = large.select("doc", *SKETCH, "path", "weight")
-    return landed(pairs.distinct(), "near_duplicates")
+    return landed(pairs.distinct(), "near_duplicates"), large.select("doc", "node")
+
+
+def full_sets(documents: DataFrame, size: int) -> DataFrame:
+    """doc, the hashes of its distinct shingles (64 bits each) and its minwise tokens."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, rows, keys in shingle_keys(batch.column(1), size):
+                ends = np.searchsorted(keys >> np.uint64(52), np.arange(rows + 1, dtype=np.uint64))
+                some = np.flatnonzero(np.diff(ends))
+                hashes, tokens = keys << np.uint64(12), np.zeros((rows, TOKENS), np.uint32)
+                if len(some):
+                    tokens[some] = minwise(hashes, ends[some])[:, :TOKENS]
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, rows * TOKENS + 1, TOKENS, dtype=np.int32)), pa.array(tokens.reshape(-1).view(np.int32)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, rows), pa.array([hashes[i:j].tobytes() for i, j in zip(ends, ends[1:])], pa.binary()), lists], names=["doc", "hashes", "tokens"])
+
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc bigint, hashes binary, tokens array<int>")
+
+
+def joining_links(sets: list[np.ndarray], component: np.ndarray, asks: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that join components, after comparing the sets numbered in ``asks`` with all sets."""
+    sizes = np.array([len(s) for s in sets])
+    row = np.repeat(np.arange(len(sets)), sizes)
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = count[column] > 1
+    row, column = row[shared], (np.cumsum(count > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common, width = np.zeros((len(asks), len(sets)), np.float32), 4096
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        i, j = np.searchsorted(column, [at, at + width])
+        has = np.zeros((len(sets), width), np.float32)
+        has[row[i:j], column[i:j] - at] = 1
+        common += has[asks] @ has.T
+    links, component = [], component.copy()
+    for own, n in zip(asks, common.astype(np.int64)):
+        near = np.flatnonzero((100 * n >= percent * (sizes[own] + sizes - n)) & (component != component[own]))
+        joined, at = np.unique(component[near], return_index=True)
+        links += [(int(own), int(other)) for other in near[at]]
+        component[np.isin(component, joined)] = component[own]
+    return links
+
+
+def links_in_large_nodes(rows: DataFrame, components: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """(node, component) of ``components``, joined by all links within the nodes of ``rows`` (doc, node)."""
+
+    def run(table: pa.Table) -> pa.Table:
+        doc, component, asks = (table.column(c).to_numpy() for c in ("doc", "component", "asks"))
+        found = joining_links([np.frombuffer(x, np.uint64) for x in table.column("hashes").to_pylist()], component, np.flatnonzero(asks), percent)
+        ends = doc[np.array(found, np.int64).reshape(-1, 2)]
+        return pa.table({"a": ends.min(axis=1), "b": ends.max(axis=1)})
+
+    sets = None
+    while True:
+        known = rows.join(components.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+        parts = known.groupBy("node", "component").agg(F.count("*").alias("n"))
+        nodes = parts.groupBy("node").agg(F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("component", F.struct("n", "component")).alias("largest")).where("n > most")
+        rows = landed(known.join(nodes, "node"), "near_duplicates")
+        if rows.isEmpty():
+            return components
+        if sets is None:
+            sets = landed(full_sets(documents.join(rows.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), size), "near_duplicates")
+        # Until few enough are outside the largest component, some drawn pivots ask for them.
+        few = F.col("n") - F.col("most") <= BLOCK
+        asks = F.when(few, F.col("component") != F.col("largest")).otherwise(F.pmod(F.xxhash64("doc", "node"), F.col("n")) < DRAWN_PIVOTS)
+        blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+        block = F.when(F.col("asks"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64("doc"), blocks).cast("int")))
+        dealt = rows.withColumn("asks", asks).select("doc", "node", "component", "asks", F.explode(block).alias("block"))
+        links = landed(dealt.join(sets.select("doc", "hashes"), "doc").groupBy("node", "block").applyInArrow(run, "a bigint, b bigint"), "near_duplicates")
+        components = landed(connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links)), "near_duplicates")
+        draw = F.pmod(F.xxhash64("node", F.lit("children")), F.lit(1 << 20)) / (1 << 20)
+        child = F.explode(F.sequence(F.lit(1), F.floor(F.lit(100 / percent) + draw).cast("int"))).alias("child")
+        rows = rows.where(~few).select("doc", "node", child).join(sets.select("doc", "tokens"), "doc")
+        chosen = F.pmod(F.xxhash64("node", "child"), F.lit(TOKENS)).cast("int")
+        rows = rows.select("doc", F.xxhash64("node", "child", F.col("tokens")[chosen]).alias("node"))
 
 
 def confirmed(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
@@ -179,7 +263,7 @@ def near_duplicates(documents: DataFrame, *, shingle_words: int = 5, percent: in
     same = ["n_shingles", "print_a", "print_b"]
     first = sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("doc"))
     distinct = sets.join(first, same).where("doc_id = doc").dropDuplicates(["doc"]).select("doc", *SKETCH, "paths")
-    pairs = candidate_pairs(distinct, percent)
+    pairs, large = candidate_pairs(distinct, percent)
 
     ways = [pairs.select(F.col(own).alias("doc"), F.col(its).alias("other"), F.col(f"{its}_weight").alias("weight")) for own, its in ("ab", "ba")]
     best = ways[0].unionByName(ways[1]).groupBy("doc").agg(F.max_by("other", F.struct("weight", "other")).alias("other"))
@@ -189,7 +273,8 @@ def near_duplicates(documents: DataFrame, *, shingle_words: int = 5, percent: in
     part = {k: found.select(F.col("node").alias(k), F.col("component").alias(f"{k}_component")) for k in "ab"}
     apart = pairs.select("a", "b").join(part["a"], "a", "left").join(part["b"], "b", "left").where(F.coalesce("a_component", "a") != F.coalesce("b_component", "b")).select("a", "b")
     more = landed(confirmed(apart.join(best, ["a", "b"], "left_anti"), documents, shingle_words, percent), "near_duplicates")
-    final = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)).select(F.col("node").alias("doc"), "component")
+    final = landed(connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)), "near_duplicates")
+    final = links_in_large_nodes(large, final, documents, shingle_words, percent).withColumnRenamed("node", "doc")
 
     heads = first.join(final, "doc", "left").select(*same, F.coalesce("component", "doc").alias("component_id"))
     return sets.select("doc_id", *same).join(heads, same, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).withColumn("kept", F.col("doc_id") == F.col("component_id"))

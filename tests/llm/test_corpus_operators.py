@@ -66,6 +66,27 @@ def test_near_duplicates_equal_all_pairs(documents, texts):
     assert got == {i: (len(s), part[i], part[i] == i) for i, s in enumerate(sets)}
 
 
+def test_links_inside_a_large_group_of_one_template(spark):
+    rng, template, texts = random.Random(4), [f"w{i}" for i in range(300)], []
+
+    def changed(words, places, name):
+        return [f"{name}x{i}" if i in places else w for i, w in enumerate(words)]
+
+    for i in range(600):  # two relatives that are closer to each other than to most of the group
+        one = changed(template, rng.sample(range(0, 300, 4), 7), f"a{i}")
+        texts += [one, changed(one, rng.sample(range(2, 300, 4), 7), f"b{i}")]
+    number = {}
+    has = np.zeros((len(texts), 60000), np.float32)
+    for i, words in enumerate(texts):
+        has[i, [number.setdefault(s, len(number)) for s in zip(words, words[1:], words[2:])]] = 1
+    common, part = has @ has.T, np.arange(len(texts))
+    for a, b in np.argwhere(100 * common >= 85 * (2 * 298 - common)):
+        part[np.isin(part, (part[a], part[b]))] = min(part[a], part[b])
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(table, shingle_words=3, percent=85).collect()}
+    assert got == dict(enumerate(part.tolist()))
+
+
 def test_repeated_text_equals_a_scan_of_all_strings(documents, texts):
     seen, expected = set(), {}
     for i, text in enumerate(texts):
