@@ -21,9 +21,14 @@ from cardsentry.llm.tables import landed
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a letter or text, and set ``lang`` to the language found."""
-    found = identify_languages(docs, learn_languages(docs), carry=F.struct(*docs.columns)).where(F.col("lang_pred") != UNKNOWN)
-    return found.select(*(F.col("lang_pred").alias(c) if c == "lang" else F.col("carried")[c].alias(c) for c in docs.columns))
+    """Drop documents without a letter or text, and set ``lang`` to the language found.
+
+    If no document tells its language, none can be learned and ``lang`` stays as it is.
+    """
+    found = identify_languages(docs, learn_languages(docs), carry=F.struct(*docs.columns))
+    known = F.col("lang_pred") != UNKNOWN
+    found = found.where(known | F.col("carried.text").rlike(r"\p{L}"))
+    return found.select(*(F.when(known, F.col("lang_pred")).otherwise(F.col("carried")[c]).alias(c) if c == "lang" else F.col("carried")[c].alias(c) for c in docs.columns))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
