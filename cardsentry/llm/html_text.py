@@ -4,9 +4,11 @@ Pages of one host share a template.  A wrapper is a union-free regular expressio
 over html tokens: tags, text slots, optional groups ``( )?`` and repeated groups
 ``( )+``.  It starts as one page and is aligned with further pages of the host;
 where they differ, the tokens that one side lacks become an optional group, and
-runs of equal groups fold into a repeated one.  The wrapper's text slots then tell
-which parts of the template hold the article, and every page of the host is read
-by them.  Wrappers come from a bounded number of pages per host; all pages are read.
+runs of equal groups fold into a repeated one.  The pattern describes the template.
+
+Texts are not read by the pattern, but by the path of elements around them: a page's
+article element if it has one, else what the template doesn't repeat in the same slot.
+Wrappers come from a bounded number of pages per host; all pages are read.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from typing import NamedTuple
@@ -140,63 +142,62 @@ def is_aside(path: str) -> bool:
 
 
 def in_article(path: str) -> bool:
-    return any(label.split(".")[0] in ("article", "main") or "article" in label.split(".")[1:] for label in path.split("/"))
+    return any(label.split(".")[0] in ("article", "main") or "article" in re.split("[.-]", label)[1:] for label in path.split("/"))
 
 
 class Wrapper(NamedTuple):
     pattern: str
-    slots: dict[str, bool]  # path of a text slot: whether it holds main text
+    fixed: dict[str, list[str]]  # path of a text slot: the text that all pages have there
 
 
 def infer_wrapper(pages: list[str]) -> Wrapper:
-    """Align pages of one host and decide which of the text slots hold the article.
-
-    Slots in menus, adverts and the like never do.  If the template has an article,
-    its slots do; else those whose text differs from page to page.
-    """
+    """Align pages of one host and find the texts that belong to the template."""
     pattern: Pattern | None = None
-    texts: dict[str, list[set[str]]] = defaultdict(list)
+    slots: Counter[str] = Counter()
+    texts: Counter[tuple[str, str]] = Counter()
     for page in pages:
         found = list(tokens(page))
         own = folded(tuple(x.kind for x in found if x.kind))
         pattern = own if pattern is None else aligned(pattern, own)
-        here = defaultdict(set)
-        for x in found:
-            if x.kind == TEXT:
-                here[x.path].add(x.text.strip())
-        for path, values in here.items():
-            texts[path].append(values)
-    open_ = {path: values for path, values in texts.items() if not is_aside(path)}
-    marked = {path for path in open_ if in_article(path)}
-    fixed = {path for path, values in open_.items() if len(values) > 2 and all(v == values[0] for v in values)}
-    main = marked or set(open_) - fixed
-    return Wrapper(shown(pattern or ()), {path: path in main for path in texts})
-
-
-def main_text(page: str, slots: dict[str, bool]) -> str:
-    """Blocks of main text, one per line; a slot that the wrapper hasn't seen is judged by its own path."""
+        here = {(x.path, x.text.strip()) for x in found if x.kind == TEXT}
+        texts.update(here)
+        slots.update({path for path, _ in here})
+    fixed = defaultdict(list)
+    for (path, text), n in texts.items():
+        if n > 2 and n == slots[path] == sum(m for (p, _), m in texts.items() if p == path):
+            fixed[path].append(text)
+    return Wrapper(shown(pattern or ()), dict(fixed))
+
+
+def main_text(page: str, fixed: dict[str, list[str]]) -> str:
+    """Blocks of main text, one per line.
+
+    That is the page's own article if it has one, else all text outside menus, adverts
+    and the like that the template doesn't repeat.
+    """
     found = list(tokens(page))
-    unseen = {x.path for x in found if x.kind == TEXT} - slots.keys()
-    article = any(in_article(path) for path, main in slots.items() if main) or any(in_article(p) and not is_aside(p) for p in unseen)
-    keep = {path for path, main in slots.items() if main} | {p for p in unseen if not is_aside(p) and (in_article(p) or not article)}
+    paths = {x.path for x in found if x.kind == TEXT}
+    plain = {p for p in paths if not is_aside(p)}
+    article = {p for p in plain if in_article(p)}
+    keep = article or plain
     blocks: dict[int, list[str]] = defaultdict(list)
     for x in found:
-        if x.kind == TEXT and x.path in keep or not x.kind and x.block in blocks:
+        if x.kind == TEXT and x.path in keep and (article or x.text.strip() not in fixed.get(x.path, ())) or not x.kind and x.block in blocks:
             blocks[x.block].append(x.text)
     lines = (" ".join(html.unescape("".join(parts)).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)
 
 
 def infer_wrappers(pages: DataFrame, sample: int = SAMPLE_PAGES) -> DataFrame:
-    """(host, pattern, slots) from at most ``sample`` pages of each host, chosen by a hash."""
+    """(host, pattern, fixed) from at most ``sample`` pages of each host, chosen by a hash."""
     chosen = pages.select(host_of(F.col("url")).alias("host"), "html", F.xxhash64("page_id", "url").alias("draw")).where("html is not null")
     chosen = chosen.withColumn("nth", F.row_number().over(Window.partitionBy("host").orderBy("draw"))).where(F.col("nth") <= sample)
 
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         found = infer_wrapper(rows.sort_values("nth")["html"].tolist())
-        return pd.DataFrame({"host": [key[0]], "pattern": [found.pattern], "slots": [json.dumps(found.slots)]})
+        return pd.DataFrame({"host": [key[0]], "pattern": [found.pattern], "fixed": [json.dumps(found.fixed)]})
 
-    return chosen.select("host", "html", "nth").groupBy("host").applyInPandas(run, "host string, pattern string, slots string")
+    return chosen.select("host", "html", "nth").groupBy("host").applyInPandas(run, "host string, pattern string, fixed string")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -205,14 +206,14 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Null and empty html give an empty text.  Pages without a host share one wrapper.
     Character references are decoded and white space in a block becomes one space.
     """
-    known = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), "html").join(infer_wrappers(pages).select("host", "slots"), "host", "left")
+    known = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), "html").join(infer_wrappers(pages).select("host", "fixed"), "host", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(page or "", json.loads(slots or "{}")) for page, slots in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            texts = [main_text(page or "", json.loads(fixed or "{}")) for page, fixed in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
-    return known.select(F.col("page_id").cast("long"), F.col("url").cast("string"), "html", "slots").mapInArrow(run, "page_id bigint, url string, text string")
+    return known.select(F.col("page_id").cast("long"), F.col("url").cast("string"), "html", "fixed").mapInArrow(run, "page_id bigint, url string, text string")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -181,6 +181,13 @@ def test_article_text_without_its_surroundings(spark):
     assert got == {**{i: f"Title {i}\nOne & two {i}" for i in range(4)}, 8: "", 9: ""}
 
 
+def test_pages_with_and_without_an_article_on_one_host(spark):
+    pages = ["<article><p>Text {0}</p></article>", "<div class='content'><p>Text {0}</p></div>"]
+    rows = [(i, "http://a.example/x", pages[i % 2].format(i)) for i in range(40)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {i: f"Text {i}" for i in range(40)}
+
+
 def test_blocked_addresses_pass_their_verdict_to_aliases(spark):
     link = '<link rel="canonical" href="{}">'
     rows = [(1, "http://a.net/x", link.format("http://b.com/de/1")), (2, "http://c.net/x", link.format("http://a.net/x")), (3, "http://d.net/x", None), (4, "http://E.org/x?q#f", ""), (5, None, None), (6, "none", None)]
