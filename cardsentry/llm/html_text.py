@@ -86,7 +86,8 @@ def tokens(page: str) -> Iterator[Piece]:
             continue
         if name in CLOSES_ITSELF and open_ and open_[-1].split(".")[0] == name:
             open_.pop()
-        marks = sorted({w for _, value in _NAMED.findall(found[4]) for w in re.split(r"[^a-z]+", value.lower()) if w})
+        names = (w for _, value in _NAMED.findall(found[4]) for w in value.lower().split())
+        marks = sorted({re.sub(r"[^a-z]+", "-", w).strip("-") for w in names} - {""})
         label = ".".join([name, *marks])
         if name not in VOID and not found[4].endswith("/"):
             open_.append(label)
@@ -132,11 +133,14 @@ def shown(pattern: Pattern) -> str:
     return " ".join(x if isinstance(x, str) else f"({shown(x[1])}){x[0]}" for x in pattern)
 
 
-def is_aside(path: str) -> bool:
-    """Whether a text stands in a menu, header, footer, advert, form or the like."""
+def is_aside(path: str, named: bool = True) -> bool:
+    """Whether a text stands in a menu, header, footer, form or the like, or with ``named`` in an element with such a class.
+
+    A class of the whole page says nothing about its parts.
+    """
     for label in path.split("/"):
         name, *marks = label.split(".")
-        if name in ASIDE_TAGS or ASIDE_WORDS.intersection(marks):
+        if name in ASIDE_TAGS or named and name not in ("html", "body") and ASIDE_WORDS.intersection(marks):
             return True
     return False
 
@@ -145,6 +149,12 @@ def in_article(path: str) -> bool:
     return any(label.split(".")[0] in ("article", "main") or "article" in re.split("[.-]", label)[1:] for label in path.split("/"))
 
 
+def article_part(path: str) -> str:
+    """The path from its outermost article on."""
+    labels = path.split("/")
+    return "/".join(labels[next((i for i, label in enumerate(labels) if in_article(label)), 0) :])
+
+
 class Wrapper(NamedTuple):
     pattern: str
     fixed: dict[str, list[str]]  # path of a text slot: the text that all pages have there
@@ -173,13 +183,15 @@ def main_text(page: str, fixed: dict[str, list[str]]) -> str:
     """Blocks of main text, one per line.
 
     That is the page's own article if it has one, else all text outside menus, adverts
-    and the like that the template doesn't repeat.
+    and the like that the template doesn't repeat.  An element whose class names an
+    aside still counts if nothing else holds the article or any text.
     """
     found = list(tokens(page))
     paths = {x.path for x in found if x.kind == TEXT}
     plain = {p for p in paths if not is_aside(p)}
-    article = {p for p in plain if in_article(p)}
-    keep = article or plain
+    unnamed = {p for p in paths if not is_aside(p, named=False)}
+    article = {p for p in plain if in_article(p)} or {p for p in unnamed if in_article(p) and not is_aside(article_part(p))}
+    keep = article or plain or unnamed
     blocks: dict[int, list[str]] = defaultdict(list)
     for x in found:
         if x.kind == TEXT and x.path in keep and (article or x.text.strip() not in fixed.get(x.path, ())) or not x.kind and x.block in blocks:

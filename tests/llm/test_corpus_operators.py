@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.llm.components import connected_components
 from cardsentry.llm.decontamination import benchmark_overlaps
-from cardsentry.llm.html_text import extract_text
+from cardsentry.llm.html_text import extract_text, main_text
 from cardsentry.llm.language_id import identify_languages, learn_languages
 from cardsentry.llm.language_model import score_texts
 from cardsentry.llm.near_duplicates import near_duplicates
@@ -188,6 +188,17 @@ def test_pages_with_and_without_an_article_on_one_host(spark):
     assert got == {i: f"Text {i}" for i in range(40)}
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'><div><p>Text</p></div></body>",
+    "<body class='sidebar'><div><p>Text</p></div></body>",
+    "<div class='content no-comments'><p>Text</p></div>",
+    "<article class='post share-enabled'><p>Text</p></article><div class='share'>Send</div>",
+    "<div class='widget'><article><p>Text</p><div class='ad'>Buy</div></article></div><p>More</p>",
+])
+def test_class_names_around_an_article_do_not_hide_it(page):
+    assert main_text(page, {}) == "Text"
+
+
 def test_blocked_addresses_pass_their_verdict_to_aliases(spark):
     link = '<link rel="canonical" href="{}">'
     rows = [(1, "http://a.net/x", link.format("http://b.com/de/1")), (2, "http://c.net/x", link.format("http://a.net/x")), (3, "http://d.net/x", None), (4, "http://E.org/x?q#f", ""), (5, None, None), (6, "none", None)]
