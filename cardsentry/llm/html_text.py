@@ -157,7 +157,7 @@ def article_part(path: str) -> str:
 
 class Wrapper(NamedTuple):
     pattern: str
-    fixed: dict[str, list[str]]  # path of a text slot: the text that all pages have there
+    fixed: dict[str, list[str]]  # path of a text slot: texts that most pages with the slot repeat
 
 
 def infer_wrapper(pages: list[str]) -> Wrapper:
@@ -174,7 +174,7 @@ def infer_wrapper(pages: list[str]) -> Wrapper:
         slots.update({path for path, _ in here})
     fixed = defaultdict(list)
     for (path, text), n in texts.items():
-        if n > 2 and n == slots[path] == sum(m for (p, _), m in texts.items() if p == path):
+        if n > 2 and 2 * n > slots[path]:
             fixed[path].append(text)
     return Wrapper(shown(pattern or ()), dict(fixed))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.llm.components import connected_components
 from cardsentry.llm.decontamination import benchmark_overlaps
-from cardsentry.llm.html_text import extract_text, main_text
+from cardsentry.llm.html_text import extract_text, infer_wrapper, main_text
 from cardsentry.llm.language_id import identify_languages, learn_languages
 from cardsentry.llm.language_model import score_texts
 from cardsentry.llm.near_duplicates import near_duplicates
@@ -199,6 +199,11 @@ def test_class_names_around_an_article_do_not_hide_it(page):
     assert main_text(page, {}) == "Text"
 
 
+def test_notices_in_the_same_slot_as_the_text_are_left_out():
+    pages = [f"<div><p>We use cookies</p><p>Text {i}</p></div>" for i in range(6)]
+    assert [main_text(p, infer_wrapper(pages).fixed) for p in pages] == [f"Text {i}" for i in range(6)]
+
+
 def test_blocked_addresses_pass_their_verdict_to_aliases(spark):
     link = '<link rel="canonical" href="{}">'
     rows = [(1, "http://a.net/x", link.format("http://b.com/de/1")), (2, "http://c.net/x", link.format("http://a.net/x")), (3, "http://d.net/x", None), (4, "http://E.org/x?q#f", ""), (5, None, None), (6, "none", None)]
