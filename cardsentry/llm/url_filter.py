@@ -9,6 +9,8 @@ holds a blocked address is blocked unless a rule allows one of its members.
 
 from __future__ import annotations
 
+import html
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,16 +56,30 @@ def rule_of(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
     return found
 
 
+def without_dots(url: str | None) -> str | None:
+    """The address with ``.`` and ``..`` in its path resolved."""
+    found = re.match(r"([^:]*://[^/?#]*)(/[^?#]*)(.*)", url or "", re.S)
+    if not found:
+        return url
+    parts, kept = found[2].split("/"), []
+    for part in parts:
+        if part == "..":
+            del kept[max(len(kept) - 1, 1) :]
+        elif part != ".":
+            kept.append(part)
+    return found[1] + "/".join(kept + [""] * (parts[-1] in (".", ".."))) + found[3]
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """(source, target) addresses of canonical links and refresh redirects in the pages' whole html."""
     tags = pages.select(F.col("url").alias("source"), F.explode(F.regexp_extract_all("html", F.lit(r"(?i)(<(?:link|meta)\b[^>]*>)"), 1)).alias("tag"))
     canonical = F.when(F.col("tag").rlike(r"(?i)\brel\s*=\s*[\"']?canonical\b"), F.regexp_extract("tag", r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1))
     refresh = F.when(F.col("tag").rlike(r"(?i)http-equiv\s*=\s*[\"']?refresh\b"), F.regexp_extract("tag", r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1))
-    links = tags.select("source", F.coalesce(canonical, refresh).alias("href")).where("href != '' and source is not null")
+    links = tags.select("source", F.udf(lambda x: x and html.unescape(x))(F.coalesce(canonical, refresh)).alias("href")).where("href != '' and source is not null")
     scheme, origin = F.regexp_extract("source", r"^([^:]*:)//", 1), F.regexp_extract("source", r"^([^:]*://[^/?#]*)", 1)
     folder = F.regexp_extract("source", r"^([^:]*://[^/?#]*(?:/[^?#/]*)*/)", 1)
     target = F.when(F.col("href").contains("://"), F.col("href")).when(F.col("href").startswith("//"), F.concat(scheme, "href")).when(F.col("href").startswith("/"), F.concat(origin, "href")).otherwise(F.concat(F.when(folder != "", folder).otherwise(F.concat(origin, F.lit("/"))), "href"))
-    return links.select("source", target.alias("target"))
+    return links.select("source", F.udf(lambda x: without_dots(x))(target).alias("target"))
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, redirects: DataFrame | None = None) -> DataFrame:
