@@ -7,6 +7,14 @@ plants labelled anomalies for back-testing and turns exporter metric samples
 into throughput and latency panels.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from cardsentry.config import RuleConfig
 
+# Functions that run in Python workers are shipped by value, so executors need no
+# installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["RuleConfig"]

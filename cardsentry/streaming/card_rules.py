@@ -10,13 +10,11 @@ card is fixed in size however long the stream runs.
 
 from __future__ import annotations
 
-import sys
 import time
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,10 +80,6 @@ OUTPUT_SCHEMA = T.StructType(
 
 KEEP_RECENT = 5
 
-# The stateful step runs this module's functions in Python workers; shipping
-# them by value spares executors an installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules["cardsentry"])
-
 
 def haversine_np(lat1, lon1, lat2, lon2):
     dlat = np.radians(lat2 - lat1)
