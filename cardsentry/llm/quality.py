@@ -67,6 +67,19 @@ def placed(model: Neighbours, shares: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
+def some_labelled(documents: DataFrame, labels: DataFrame, *, most: int = 6000) -> DataFrame:
+    """``doc_id, text, label`` of at most ``most`` labelled documents, chosen by a hash of doc_id.
+
+    The ids are chosen from the labels alone; only then are their texts fetched.
+    """
+    order = F.xxhash64(F.col("doc_id").cast("long"))
+    labels = labels.where("label is not null").select("doc_id", "label")
+    share = 2 * most / max(labels.count(), 1)
+    if share < 1:  # the lowest hashes are among these, so no task has to sort many rows
+        labels = labels.where(order < int(2**64 * share) - 2**63)
+    return documents.select("doc_id", "text").join(F.broadcast(labels.orderBy(order, "doc_id").limit(most)), "doc_id")
+
+
 def learn_neighbours(labelled: DataFrame, *, most: int = 6000, dimensions: int = 48) -> Neighbours:
     """Fit on at most ``most`` rows of (doc_id, text, label), chosen by a hash of doc_id."""
     chosen = labelled.where("label is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("label").cast("double")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
@@ -120,5 +133,5 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is of good quality; 0.7 or more counts as good."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
-    scored = score_quality(documents, learn_neighbours(documents.select("doc_id", "text").join(labels, "doc_id")))
+    scored = score_quality(documents, learn_neighbours(some_labelled(documents, labels)))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
