@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardsentry.llm.hmm import by_length
 from cardsentry.llm.words import LOWER, split_words, text_chunks
@@ -100,7 +101,7 @@ def best_labels(scores: np.ndarray, first: np.ndarray, lengths: np.ndarray, swit
     order, active = by_length(lengths)
     first = first[order]
     stay = np.zeros(scores.shape, dtype=bool)
-    best_before = np.zeros(len(scores), dtype=np.int8)
+    best_before = np.zeros(len(scores), dtype=np.int32)
     value = None
     last = np.zeros(len(order), dtype=np.int64)
     for t, n in enumerate(active.tolist()):
@@ -169,7 +170,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, *, carry: Col
                 ends = np.append(0, np.cumsum(np.bincount(words.row[turn], minlength=rows))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([ids, names.take(pa.array(best)), pa.array(score), pa.ListArray.from_arrays(pa.array(ends), spans), carried], names=names_out)
 
-    out = rows.mapInArrow(run, f"doc_id bigint, lang_pred string, score double, spans array<struct<start:bigint,end:bigint,lang:string>>, carried {rows.schema['carried'].dataType.simpleString()}")
+    schema = T.StructType.fromDDL("doc_id bigint, lang_pred string, score double, spans array<struct<start:bigint,end:bigint,lang:string>>")
+    out = rows.mapInArrow(run, schema.add("carried", rows.schema["carried"].dataType))
     return out if carry is not None else out.drop("carried")
 
 

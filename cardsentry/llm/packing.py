@@ -128,10 +128,10 @@ class WordEncoder:
     characters across it and part letters from punctuation.  Words are therefore
     also cut between an ASCII letter and ASCII punctuation, save the apostrophe
     of contractions and the bar of special tokens.  Known words are kept between
-    chunks, up to ``keep`` of them.
+    chunks, in up to ``keep`` bytes of memory.
     """
 
-    def __init__(self, path: str, keep: int = 3 << 20) -> None:
+    def __init__(self, path: str, keep: int = 32 << 20) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -163,7 +163,7 @@ class WordEncoder:
         cuts = np.zeros(len(data), dtype=bool)
         cuts[1:] = kind[1:] + kind[:-1] == 3
         words = split_words(data, offsets, lower=False, cuts=cuts)
-        if len(self.known) > self.keep:
+        if self.known.nbytes + self.first.nbytes + self.count.nbytes + self.ids.nbytes > self.keep:
             self.forget()
         distinct, at, which = np.unique(words.hash, return_index=True, return_inverse=True)
         place = np.searchsorted(self.known, distinct)
@@ -219,7 +219,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, *, window: int = 2
 
         for batch in batches:
             names = batch.column(0).to_pylist()
-            for at, data, offsets in text_chunks(batch.column(1), 1 << 23):
+            for at, data, offsets in text_chunks(batch.column(1)):
                 ids, count = encoder.encode(data, offsets)
                 ends = np.cumsum(count + 1)
                 closed = np.full(len(ids) + len(count), end_id, dtype="<u4")

@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardsentry.llm.tables import landed
 from cardsentry.llm.words import Prefix, mix, text_chunks
@@ -78,7 +79,7 @@ def filed_ranges(documents: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for at, data, offsets in text_chunks(batch.column(1), 1 << 22):
+            for at, data, offsets in text_chunks(batch.column(1), 1 << 21):
                 row, lo, hi, key, whole = anchored_ranges(data, offsets, length)
                 doc, lo, hi = ids[at + row], lo - offsets[row], hi - offsets[row]
                 order = np.lexsort((lo, doc, whole, key))
@@ -210,7 +211,9 @@ def remove_repeated_text(documents: DataFrame, *, length: int = 100, carry: Colu
                     kept.append(data)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(span)), pa.array(kept, pa.binary()), batch.column(3)], names=["doc_id", "n_bytes", "removed", "kept", "carried"])
 
-    out = final.join(cuts, "doc_id", "left").select("doc_id", "text", "cuts", "carried").mapInArrow(cut, f"doc_id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary, carried {final.schema['carried'].dataType.simpleString()}")
+    schema = T.StructType.fromDDL("doc_id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary")
+    schema = schema.add("carried", final.schema["carried"].dataType)
+    out = final.join(cuts, "doc_id", "left").select("doc_id", "text", "cuts", "carried").mapInArrow(cut, schema)
     return out if carry is not None else out.drop("carried")
 
 

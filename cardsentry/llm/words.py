@@ -21,6 +21,7 @@ LOWER[65:91] += 32
 
 _CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
+MOST_KEPT = 1 << 21  # longer tables of powers are made anew, so that workers stay small
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -37,11 +38,11 @@ def powers(base: int, n: int) -> np.ndarray:
     """base**i modulo 2**64 for i below n."""
     have = _powers.get(base)
     if have is None or len(have) < n:
-        size = max(n, 1 << 16)
+        size = max(n, min(2 * n, MOST_KEPT), 1 << 16)
         have = np.full(size, base, dtype=np.uint64)
         have[0] = 1
         np.multiply.accumulate(have, out=have)
-        if size <= 1 << 23:
+        if size <= MOST_KEPT:
             _powers[base] = have
     return have[:n]
 
@@ -66,7 +67,7 @@ class Prefix:
         return mix((self.sums[end] - self.sums[start]) * self.back[start])
 
 
-def text_chunks(texts: pa.Array, max_bytes: int = 1 << 21) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_chunks(texts: pa.Array, max_bytes: int = 1 << 19) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a column of texts into (first row, bytes, row offsets) of bounded size; null is empty."""
     texts = texts.fill_null("").cast(pa.large_string())
     if not len(texts):
