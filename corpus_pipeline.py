@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.llm.decontamination import benchmark_overlaps
@@ -20,12 +20,17 @@ from cardsentry.llm.repeated_text import remove_repeated_text
 from cardsentry.llm.tables import landed
 
 
+def whole_row(docs: DataFrame) -> Column:
+    """All columns as one, whatever signs their names hold."""
+    return F.struct(*(F.col("`" + c.replace("`", "``") + "`") for c in docs.columns))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a letter or text, and set ``lang`` to the language found.
 
     If no document tells its language, none can be learned and ``lang`` stays as it is.
     """
-    found = identify_languages(docs, learn_languages(docs), carry=F.struct(*docs.columns))
+    found = identify_languages(docs, learn_languages(docs), carry=whole_row(docs))
     known = F.col("lang_pred") != UNKNOWN
     found = found.where(known | F.col("carried.text").rlike(r"\p{L}"))
     return found.select(*(F.when(known, F.col("lang_pred")).otherwise(F.col("carried")[c]).alias(c) if c == "lang" else F.col("carried")[c].alias(c) for c in docs.columns))
@@ -38,7 +43,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; documents that are left blank go."""
-    found = remove_repeated_text(docs, carry=F.struct(*docs.columns))
+    found = remove_repeated_text(docs, carry=whole_row(docs))
     # A cut may halve a character; what is left of it goes too.
     rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     uncut = F.size("removed") == 0
