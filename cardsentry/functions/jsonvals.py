@@ -21,16 +21,37 @@ from pyspark.sql import functions as F
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
+def _pair(text: Column) -> Column:
+    """The text as the first of two array elements, the second being its checksum.
+
+    The parser stops after the first value.  Anything after a first value in the text would
+    keep the checksum from being the second element.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def _whole(pair: Column, text: Column) -> Column:
+    return F.when(F.try_variant_get(pair, "$[1]", "bigint") == F.xxhash64(text), F.variant_get(pair, "$[0]", "variant"))
+
+
 def parse(text: Column) -> Column:
-    """JSON text to VARIANT; null for text that is not one complete JSON value.
+    """JSON text to VARIANT; null for text that is not one complete JSON value."""
+    return _whole(_pair(text), text)
+
+
+def with_parsed(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Adds column ``text`` as VARIANT, like :func:`parse`, with a single parse per row.
 
-    The parser stops after the first value.  So the text is parsed as the first of
-    two array elements, the second being its checksum: anything after a first value
-    would keep the checksum from being the second element.
+    Objects may repeat a key; its last value counts.
     """
-    check = F.md5(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), check, F.lit('"]')))
-    return F.when(F.try_variant_get(pair, "$[1]", "string") == check, F.try_parse_json(text))
+    conf, key = df.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(key)
+    conf.set(key, "true")  # read when the expression is built
+    try:
+        pairs = df.withColumn("_pair", _pair(F.col(text)))
+    finally:
+        conf.set(key, before)
+    return pairs.withColumn(name, _whole(F.col("_pair"), F.col(text))).drop("_pair")
 
 
 def kind(v: Column) -> Column:
@@ -106,11 +127,8 @@ def lenient_number(v: Column, t: Column) -> Column:
 
 
 def lenient_integer(v: Column, t: Column) -> Column:
-    """A JSON number or decimal text truncated toward zero to a long, else null."""
-    d = F.when(is_number(t), F.try_variant_get(v, "$", "double")).when(
-        is_string(t), decimal_text_value(F.variant_get(v, "$", "string"))
-    )
-    return d.try_cast("bigint")
+    """A JSON number, boolean (1 / 0) or decimal text truncated toward zero to a long, else null."""
+    return lenient_number(v, t).try_cast("bigint")
 
 
 def truthy_non_object(v: Column, t: Column) -> Column:

@@ -33,7 +33,7 @@ FIELDS = {
 
 
 def _parsed(messages: DataFrame, paths: dict) -> DataFrame:
-    v = messages.withColumn("_v", J.parse(F.col("msg_value")))
+    v = J.with_parsed(messages, "msg_value", "_v")
     return J.with_fields(v.withColumn("_t_root", J.root_kind(F.col("msg_value"), F.col("_v"))), "_v", paths)
 
 
@@ -61,13 +61,24 @@ def validate_txn_messages(messages: DataFrame) -> DataFrame:
     return J.drop_fields(out, paths).drop("_v", "_t_root")
 
 
+def quarantine_counts(validated: DataFrame) -> DataFrame:
+    """Rejected messages per UTC hour of broker time and reason; copies of an offset count once."""
+    hour = F.date_trunc("hour", "msg_ts").alias("hour_start")
+    rejected = validated.where(~F.col("accepted")).select("msg_partition", "msg_offset", hour, "reason").distinct()
+    return rejected.groupBy("hour_start", "reason").agg(F.count(F.lit(1)).alias("n"))
+
+
 def quarantine(validated: DataFrame) -> DataFrame:
     """The rejected messages with their reason and text, for a side table."""
     return validated.where(~F.col("accepted")).select("msg_offset", "msg_partition", "msg_ts", "reason", "msg_value")
 
 
 def decode_transactions(messages: DataFrame, now_ms: int) -> DataFrame:
-    """Typed rows of the accepted raw messages, with the per-card state key."""
+    """Typed rows of the accepted raw messages, with the per-card state key.
+
+    ``msg_partition`` is kept where the messages have it: offsets count per partition.
+    """
+    identity = ["msg_partition"] if "msg_partition" in messages.columns else []
     parsed = _parsed(messages, FIELDS)
     accepted = J.keep_rows(parsed, _reason().isNull())
     loc_obj = J.is_object(F.col("_t_location"))
@@ -83,8 +94,9 @@ def decode_transactions(messages: DataFrame, now_ms: int) -> DataFrame:
         F.coalesce(J.lenient_number(*J.f("transaction_value")), F.lit(DEFAULT_VALUE)).alias("transaction_value"),
         F.coalesce(J.lenient_number(*J.f("spending_limit")), F.lit(DEFAULT_LIMIT)).alias("spending_limit"),
         J.as_text(*J.f("anomaly")).alias("ground_truth_anomaly"),
+        *identity,
     )
-    return key_by_card(decoded).select(*DECODED_COLUMNS)
+    return key_by_card(decoded).select(*DECODED_COLUMNS, *identity)
 
 
 def key_by_card(decoded: DataFrame) -> DataFrame:

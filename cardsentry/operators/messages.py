@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from cardsentry.config import RuleConfig
 from cardsentry.operators.decode import decode_transactions
-from cardsentry.operators.rules import score_events
+from cardsentry.operators.rules import MESSAGE_ID, score_events
 from cardsentry.schemas import SCORED_MESSAGE_COLUMNS
 
 
 def score_decoded(decoded: DataFrame, cfg: RuleConfig, clock: str = "arrival", dedupe: bool = True) -> DataFrame:
     """Scores decoded messages; adds ``proc_ts_ms`` (the scoring time) and the verdict.
 
-    With ``dedupe`` rows repeating an offset are removed inside the scoring
+    With ``dedupe`` rows repeating a partition and offset are removed inside the scoring
     shuffle, so copies cost no extra exchange.
     """
     if clock == "arrival":
@@ -31,7 +31,7 @@ def score_decoded(decoded: DataFrame, cfg: RuleConfig, clock: str = "arrival", d
     else:
         raise ValueError(f"unknown clock {clock!r}")
     events = decoded.withColumn("_t", t)
-    scored = score_events(events, cfg, "card_key", "_t", ["msg_offset"], dedupe_on="msg_offset" if dedupe else None)
+    scored = score_events(events, cfg, "card_key", "_t", ["msg_offset"], dedupe_on=MESSAGE_ID if dedupe else None)
     return scored.withColumn("proc_ts_ms", F.unix_millis(F.current_timestamp()))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.config import RuleConfig
-from cardsentry.operators.rules import score_events
+from cardsentry.operators.rules import MESSAGE_ID, score_events
 from cardsentry.operators.state import KEEP, build_card_state, last_items
 
 # Seeds take offsets below every real offset, in their saved order.
@@ -48,7 +48,7 @@ def resume_scoring(decoded: DataFrame, saved: DataFrame, cfg: RuleConfig = RuleC
     locations = saved.where(F.col("last_loc_ts_ms").isNotNull()).select(
         "card_key", F.col("last_loc_ts_ms").alias("t"), F.col("last_lat").alias("lat"), F.col("last_lon").alias("lon")
     )
-    scored = score_events(events, cfg, "card_key", "_t", ["msg_offset"], dedupe_on="msg_offset", seed_locations=locations)
+    scored = score_events(events, cfg, "card_key", "_t", ["msg_offset"], dedupe_on=MESSAGE_ID, seed_locations=locations)
     return scored.withColumn("proc_ts_ms", F.unix_millis(F.current_timestamp())).withColumnRenamed("_t", "clock_ms")
 
 

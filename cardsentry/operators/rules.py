@@ -31,6 +31,9 @@ from cardsentry.functions.verdict import high_value, verdict_columns
 
 _HELPERS = ("_located", "_s0", "_s", "_ctx", "_prev_in", "_carry")
 
+# What tells a topic's messages apart: offsets count per partition.
+MESSAGE_ID = ("msg_partition", "msg_offset")
+
 # Slice number of saved state: before every slice of real events.
 SEED_SLICE = -(2**62)
 
@@ -44,7 +47,7 @@ def attach_history(
     lags: Sequence[int] = (),
     context_ms: int | None = None,
     window_events_ms: int | None = None,
-    dedupe_on: str | None = None,
+    dedupe_on: Sequence[str] | None = None,
     seed_locations: DataFrame | None = None,
 ) -> DataFrame:
     """Adds per-event history columns.
@@ -56,7 +59,7 @@ def attach_history(
     the card, exact at any age; null for events that are not located.
     ``_window_events`` (when ``window_events_ms`` is given): events of the card
     at or before this one with a clock of at least ``t - window_events_ms``.
-    ``dedupe_on``: a column whose repeated values are copies of one event;
+    ``dedupe_on``: columns whose repeated values are copies of one event;
     copies are removed after the shuffle, so no extra exchange is needed.
 
     Saved state from an earlier run can seed the history: rows with a true
@@ -86,7 +89,7 @@ def attach_history(
         x = x.withColumn("_s", F.col("_s0"))
     x = x.withColumn("_ctx", F.col("_s") != F.col("_s0")).repartition(key, "_s")
     if dedupe_on:
-        x = x.dropDuplicates([key, "_s", dedupe_on])
+        x = x.dropDuplicates([key, "_s", *(c for c in dedupe_on if c in x.columns)])
 
     order_cols = [F.col(c) for c in order]
     w = Window.partitionBy(key, "_s").orderBy(t, *order_cols)
@@ -173,7 +176,7 @@ def score_events(
     key: str,
     clock: str,
     order: Sequence[str],
-    dedupe_on: str | None = None,
+    dedupe_on: Sequence[str] | None = None,
     seed_locations: DataFrame | None = None,
 ) -> DataFrame:
     """All three rules and the verdict; adds anomaly, anomaly_type and detected_types.

@@ -51,7 +51,7 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _decoded(spark: SparkSession, tables_dir: str, now_ms: int | None) -> DataFrame:
-    return D.decode_transactions(distinct_messages(_messages(spark, tables_dir)), _now(now_ms))
+    return D.decode_transactions(distinct_messages(_messages(spark, tables_dir)), _now(now_ms)).select(*DECODED_COLUMNS)
 
 
 def _landed_decoded(spark: SparkSession, folder: str, tables_dir: str, now_ms: int | None) -> DataFrame:
@@ -89,6 +89,11 @@ def validate_txn_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written.select("msg_offset", "accepted", "reason")
 
 
+def quarantine_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected raw messages per hour and reason, for a data-quality panel."""
+    return D.quarantine_counts(D.validate_txn_messages(_messages(spark, tables_dir)))
+
+
 def decode_transactions(spark: SparkSession, tables_dir: str, now_ms: int | None = None) -> DataFrame:
     return _decoded(spark, tables_dir, now_ms)
 
@@ -100,7 +105,7 @@ def key_by_card(spark: SparkSession, tables_dir: str, now_ms: int | None = None)
 def build_card_state(spark: SparkSession, tables_dir: str, now_ms: int | None = None) -> DataFrame:
     """Per-card rule state after the whole raw topic (clock: broker time), written for a restart."""
     folder = run_folder(spark, "build_card_state")
-    events = _landed_decoded(spark, folder, tables_dir, now_ms).dropDuplicates(["msg_offset"]).withColumn("_t", F.unix_millis("msg_ts"))
+    events = _landed_decoded(spark, folder, tables_dir, now_ms).dropDuplicates(["msg_partition", "msg_offset"]).withColumn("_t", F.unix_millis("msg_ts"))
     _state_rows(events, "_t", "msg_offset").write.parquet(f"{folder}/card_state")
     return spark.read.parquet(f"{folder}/card_state")
 

@@ -37,3 +37,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint()`` has a shared folder to write to."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_root(spark))
+
+
+def _file_system(spark: SparkSession, path: str):
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a folder was written to the end."""
+    files, where = _file_system(spark, f"{path}/_SUCCESS")
+    return files.exists(where)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    files, where = _file_system(spark, path)
+    files.mkdirs(where)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder; only for folders that the same run has made."""
+    files, where = _file_system(spark, path)
+    files.delete(where, True)

@@ -1,9 +1,9 @@
 """Scoring typed history files as they land in a folder.
 
 The files are read as a stream with the history's fixed schema; only new
-files are read after a restart.  Rows go through the same stateful per-card
-step as the raw topic, ordered by ``seq`` and clocked by the larger of their
-producer time and the card's latest clock so far.
+files are read after a restart.  Rows are scored like the raw topic's messages,
+ordered by ``seq`` and clocked by the larger of their producer time and the
+card's latest clock so far.
 """
 
 from __future__ import annotations
@@ -11,47 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.config import DEFAULT_LIMIT, DEFAULT_VALUE, UNKNOWN_CARD, RuleConfig
-from cardsentry.functions.verdict import high_value, verdict_columns
+from cardsentry.config import RuleConfig
+from cardsentry.operators.rules import history_events
 from cardsentry.sources.tables import stream_table
-from cardsentry.streaming.card_rules import apply_card_rules
-
-
-def score_history(history: DataFrame, cfg: RuleConfig) -> DataFrame:
-    """History rows (stream or batch) with a producer time, scored per card in ``seq`` order."""
-    events = history.where(F.col("producer_ts_ms").isNotNull()).select(
-        F.col("seq").alias("msg_offset"),
-        F.lit(None).cast("timestamp").alias("msg_ts"),
-        "transaction_id",
-        "producer_ts_ms",
-        "card_id",
-        F.coalesce(F.col("card_id"), F.lit(UNKNOWN_CARD)).alias("card_key"),
-        "user_id",
-        "latitude",
-        "longitude",
-        "transaction_value",
-        "spending_limit",
-        F.col("anomaly").alias("ground_truth_anomaly"),
-    )
-    rules = apply_card_rules(events, cfg, clock="event")
-    hv = high_value(
-        F.coalesce(F.col("transaction_value"), F.lit(DEFAULT_VALUE)),
-        F.coalesce(F.col("spending_limit"), F.lit(DEFAULT_LIMIT)),
-    )
-    scored = rules.withColumn("_hv", hv).withColumns(verdict_columns(F.col("_hv"), F.col("frequent"), F.col("location_change")))
-    return scored.withColumnRenamed("msg_offset", "seq").drop("_hv", "msg_ts")
+from cardsentry.streaming.scoring import start_runs
 
 
 def run_history_stream(spark: SparkSession, source: str, folder: str, cfg: RuleConfig, max_files_per_trigger: int | None = None) -> DataFrame:
     """Score landed history files to ``folder/scored`` and return the sink read back."""
-    stream = stream_table(spark, source, "txn_history", max_files_per_trigger)
-    q = (
-        score_history(stream, cfg)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(availableNow=True)
-        .start(f"{folder}/scored")
-    )
-    q.awaitTermination()
-    return spark.read.parquet(f"{folder}/scored")
+    rows = stream_table(spark, source, "txn_history", max_files_per_trigger).withColumnRenamed("seq", "msg_offset")
+    start_runs(rows.withColumn("msg_ts", F.lit(None).cast("timestamp")), history_events, f"{folder}/scored", f"{folder}/checkpoint", cfg, "event").awaitTermination()
+    return spark.read.option("recursiveFileLookup", "true").parquet(f"{folder}/scored").withColumnRenamed("msg_offset", "seq")

@@ -1,27 +1,28 @@
 """The streaming scoring job and the queries that feed on its output.
 
-The scoring query reads the raw topic from its earliest offset, decodes each
-message in the JVM, runs the stateful per-card rule step and appends one
-scored row per accepted message to a Parquet sink (the scored topic folder).
-Offsets and card state live in its checkpoint, so a restart neither loses nor
-repeats rows.  Downstream queries read that folder as a stream of their own:
+The scoring query reads the raw topic from its earliest offset.  Each micro-batch is
+one run of :mod:`cardsentry.operators.arrivals`: it takes up the card state of the one
+before, and writes one scored row per accepted message to the scored topic folder.
+State and offsets live in the checkpoint, so a restart neither loses nor repeats rows.  Downstream queries read that folder as a stream of their own:
 the JSON publication of every scored row, the alert side feed and the
 windowed anomaly counts.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsentry.config import DEFAULT_LIMIT, DEFAULT_VALUE, RuleConfig
-from cardsentry.functions.verdict import high_value, verdict_columns
+from cardsentry.config import RuleConfig
+from cardsentry.operators.arrivals import score_new_messages
 from cardsentry.operators.decode import decode_transactions
 from cardsentry.operators.encode import scored_json
-from cardsentry.sources.topics import distinct_messages
-from cardsentry.streaming.card_rules import apply_card_rules
+from cardsentry.session import make_folder, remove_folder
 
 SCORED_SINK_SCHEMA = T.StructType(
     [
@@ -50,20 +51,6 @@ SCORED_SINK_SCHEMA = T.StructType(
 )
 
 
-def score_stream(raw: DataFrame, cfg: RuleConfig, now_ms: int, clock: str = "arrival") -> DataFrame:
-    """Raw messages (stream or batch) to scored rows, one per accepted message."""
-    rules = apply_card_rules(decode_transactions(distinct_messages(raw), now_ms), cfg, clock)
-    hv = high_value(
-        F.coalesce(F.col("transaction_value"), F.lit(DEFAULT_VALUE)),
-        F.coalesce(F.col("spending_limit"), F.lit(DEFAULT_LIMIT)),
-    )
-    scored = rules.withColumn("high_value", hv).withColumns(
-        verdict_columns(F.col("high_value"), F.col("frequent"), F.col("location_change"))
-    )
-    scored = scored.withColumn("proc_ts_ms", F.unix_millis(F.current_timestamp()))
-    return scored.select(*[f.name for f in SCORED_SINK_SCHEMA.fields])
-
-
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
@@ -78,15 +65,43 @@ def start_scoring(
     available_now: bool = True,
     interval: str = "10 seconds",
 ) -> StreamingQuery:
-    """Start the scoring query; scored rows land in ``sink_path`` as Parquet."""
-    scored = score_stream(raw, cfg, now_ms, clock)
-    writer = scored.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start(sink_path)
+    """Start the scoring query; scored rows land in ``sink_path`` as Parquet, a folder per micro-batch."""
+    return start_runs(raw, lambda new: decode_transactions(new, now_ms), sink_path, checkpoint, cfg, clock, available_now, interval)
+
+
+def start_runs(
+    messages: DataFrame,
+    to_events: Callable[[DataFrame], DataFrame],
+    sink_path: str,
+    checkpoint: str,
+    cfg: RuleConfig,
+    clock: str,
+    available_now: bool = True,
+    interval: str = "10 seconds",
+) -> StreamingQuery:
+    """Score every micro-batch from the state that the one before it saved.
+
+    State lies beside the query's checkpoint, one folder per micro-batch; those that this run made
+    and no longer needs are removed.
+    """
+    make_folder(messages.sparkSession, sink_path)
+    home, name = f"{checkpoint}/cards", hashlib.blake2b(checkpoint.encode(), digest_size=8).hexdigest()
+    made = []
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        before = f"{home}/{batch_id - 1}" if batch_id else None
+        score_new_messages(batch, to_events, before, f"{home}/{batch_id}", f"{sink_path}/{name}-{batch_id}", cfg, clock)
+        made.append(f"{home}/{batch_id}")
+        if len(made) > 2:
+            remove_folder(batch.sparkSession, made.pop(0))
+
+    writer = messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
 
 
 def read_scored_sink(spark: SparkSession, sink_path: str, streaming: bool = False) -> DataFrame:
     reader = spark.readStream if streaming else spark.read
-    return reader.schema(SCORED_SINK_SCHEMA).parquet(sink_path)
+    return reader.schema(SCORED_SINK_SCHEMA).option("recursiveFileLookup", "true").parquet(sink_path)
 
 
 def start_publish(

@@ -1,5 +1,7 @@
 """Checking and decoding raw messages, including malformed ones made up for the test."""
 
+import datetime as dt
+
 import pytest
 
 from cardsentry.operators import decode as D
@@ -67,3 +69,16 @@ def test_scored_decoding_and_guards(spark):
     assert rows[2]["detected_types"] == "high_value,location_change" and rows[3]["detected_types"] == ""
     assert rows[3]["proc_ts_ms"] == 9 and rows[3]["anomaly"] is True
     assert rows[0]["raw_value"] == values[0]
+
+
+def test_repeated_keys_and_true_or_false_times(spark):
+    start = dt.datetime(2026, 11, 2, 5, 59, tzinfo=dt.timezone.utc)
+    # Messages made up for the test.
+    texts = ['{"card_id":"a","card_id":"b","producer_ts_ms":true}', '{"producer_ts_ms":false}', "5 x", "5 x", None, "[1]", '{"location":"x"}']
+    rows = [(i, i % 2, start + dt.timedelta(minutes=i), None, t) for i, t in enumerate(texts)]
+    raw = spark.createDataFrame(rows + rows[2:3], TXN_MESSAGES)
+    got = {r.msg_offset: (r.card_id, r.producer_ts_ms) for r in D.decode_transactions(raw, 77).collect()}
+    assert got == {0: ("b", 1), 1: (None, 0)}
+    counts = D.quarantine_counts(D.validate_txn_messages(raw)).collect()
+    assert sorted((r.reason, r.n) for r in counts) == [("bad_location", 1), ("invalid_json", 2), ("not_object", 1), ("tombstone", 1)]
+    assert {r.hour_start.minute for r in counts} == {0}
