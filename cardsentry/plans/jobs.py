@@ -28,6 +28,9 @@ from cardsentry.operators import rules as R
 from cardsentry.operators import scored as S
 from cardsentry.operators import series as M
 from cardsentry.operators import upsert as U
+from cardsentry.operators import percentiles as P
+from cardsentry.operators.episodes import grade_episodes
+from cardsentry.operators.incidents import COOLDOWNS_MS, incidents
 from cardsentry.operators.messages import score_decoded
 from cardsentry.operators.state import build_card_state as _state_rows
 from cardsentry.schemas import (
@@ -37,6 +40,7 @@ from cardsentry.schemas import (
     SCORED_MESSAGE_COLUMNS,
     TXN_MESSAGES,
 )
+from cardsentry.plans.daily import run_days
 from cardsentry.session import run_folder
 from cardsentry.sources import distinct_messages, read_scored_messages, read_table, read_txn_messages, table_path
 from cardsentry.streaming import scoring as ST
@@ -340,6 +344,24 @@ def detect_store_report(spark: SparkSession, tables_dir: str, now_ms: int | None
     return V.accuracy_report(spark.read.schema(RESULT_STORE).parquet(f"{folder}/result_store"))
 
 
+def daily_scoring_runs(spark: SparkSession, tables_dir: str, now_ms: int | None = None, cfg: RuleConfig = RuleConfig(), folder: str | None = None) -> DataFrame:
+    """The scheduled job: a scoring run for each day that has none yet; returns the ledger of all runs."""
+    folder = folder or run_folder(spark, "daily_scoring_runs")
+    return run_days(spark, _messages(spark, tables_dir), _results(spark, tables_dir), folder, cfg, _now(now_ms)).drop("folder")
+
+
+def alert_incidents(
+    spark: SparkSession, tables_dir: str, now_ms: int | None = None, cfg: RuleConfig = RuleConfig(), cooldowns_ms: dict = COOLDOWNS_MS
+) -> DataFrame:
+    """Repeated alerts of a card gathered into incidents; one alert is published as each opens."""
+    folder = run_folder(spark, "alert_incidents")
+    _arrival_scored(spark, tables_dir, now_ms, cfg).where("anomaly").write.parquet(f"{folder}/flagged")
+    incidents(spark.read.parquet(f"{folder}/flagged"), folder, cooldowns_ms).write.parquet(f"{folder}/incidents")
+    found = spark.read.parquet(f"{folder}/incidents")
+    found.select(F.col("first_offset").alias("msg_offset"), "card_key", "anomaly_type", "started_at").write.parquet(f"{folder}/alerts")
+    return found.select("anomaly_type", "first_offset", "card_key", "started_at", "last_alert_at", "alerts", "total_value")
+
+
 # ---------------------------------------------------------------- evaluation
 
 
@@ -372,6 +394,16 @@ def accuracy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.accuracy_report(V.scan_results(_results(spark, tables_dir)))
 
 
+def grade_anomaly_episodes(spark: SparkSession, tables_dir: str, window_ms: int = 60_000, cfg: RuleConfig = RuleConfig()) -> DataFrame:
+    """Whether each labelled anomaly of the history was caught soon after it began."""
+    scored = R.score_events(R.history_events(_history(spark, tables_dir)), cfg, "card_key", "producer_ts_ms", ["seq"])
+    return grade_episodes(scored, window_ms)
+
+
+def delivery_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.delivery_latency(_results(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- injection and back-tests
 
 
@@ -430,6 +462,10 @@ def compare_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.compare_latency(_samples(spark, tables_dir))
 
 
+def store_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.store_comparison(_samples(spark, tables_dir))
+
+
 def streaming_counter_rate(
     spark: SparkSession, tables_dir: str, metric: str = M.DOC_OPS, matchers: dict | None = None, delay_ms: int = 60_000
 ) -> DataFrame:
