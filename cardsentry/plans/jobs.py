@@ -13,7 +13,6 @@ each job's parameters with their defaults.
 from __future__ import annotations
 
 import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +43,7 @@ from cardsentry.plans.daily import run_days
 from cardsentry.session import run_folder
 from cardsentry.sources import distinct_messages, read_scored_messages, read_table, read_txn_messages, table_path
 from cardsentry.streaming import scoring as ST
+from cardsentry.streaming.landing import start_landing
 
 
 def _now(now_ms: int | None) -> int:
@@ -77,10 +77,8 @@ def read_txn_messages_job(spark: SparkSession, tables_dir: str, folder: str | No
     """Land the raw topic from its earliest offset, once per offset, text unchanged."""
     folder = folder or run_folder(spark, "read_txn_messages")
     raw = read_txn_messages(spark, table_path(tables_dir, "txn_messages"), streaming=True)
-    once = distinct_messages(raw)
-    q = once.writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start(f"{folder}/landed")
-    q.awaitTermination()
-    return spark.read.schema(TXN_MESSAGES).parquet(f"{folder}/landed")
+    start_landing(raw, lambda new: new, f"{folder}/landed", f"{folder}/checkpoint").awaitTermination()
+    return spark.read.schema(TXN_MESSAGES).option("recursiveFileLookup", "true").parquet(f"{folder}/landed")
 
 
 def validate_txn_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,11 +260,8 @@ def decode_scored_messages_job(spark: SparkSession, tables_dir: str, folder: str
     """Decode the scored topic read as a stream; one row per offset."""
     folder = folder or run_folder(spark, "decode_scored_messages")
     raw = read_scored_messages(spark, table_path(tables_dir, "scored_messages"), streaming=True)
-    once = distinct_messages(raw)
-    decoded = S.decode_scored_messages(once)
-    q = decoded.writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start(f"{folder}/decoded")
-    q.awaitTermination()
-    return spark.read.parquet(f"{folder}/decoded").select(*S.DECODED_SCORED_COLUMNS)
+    start_landing(raw, S.decode_scored_messages, f"{folder}/decoded", f"{folder}/checkpoint").awaitTermination()
+    return spark.read.option("recursiveFileLookup", "true").parquet(f"{folder}/decoded").select(*S.DECODED_SCORED_COLUMNS)
 
 
 def require_transaction_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,23 +291,26 @@ def upsert_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.upsert_stats(read_table(spark, tables_dir, "result_store"), kept)
 
 
-def _run_persist(spark: SparkSession, tables_dir: str, name: str, keep_payload: bool, folder: str | None) -> DataFrame:
-    from cardsentry.streaming.persist import start_persist, write_table
+def _run_persist(spark: SparkSession, tables_dir: str, name: str, keep_payload: bool, folder: str | None, buckets: int) -> DataFrame:
+    from cardsentry.streaming.persist import refresh_table, start_persist
 
     folder = folder or run_folder(spark, name)
     raw = read_scored_messages(spark, table_path(tables_dir, "scored_messages"), streaming=True)
-    start_persist(raw, f"{folder}/log", f"{folder}/checkpoint").awaitTermination()
-    return write_table(spark, read_table(spark, tables_dir, "result_store"), f"{folder}/log", f"{folder}/tables/{uuid.uuid4().hex}", keep_payload)
+    start_persist(raw, f"{folder}/log", f"{folder}/checkpoint", buckets=buckets).awaitTermination()
+    return refresh_table(spark, _results(spark, tables_dir), f"{folder}/log", f"{folder}/table", keep_payload, buckets)
+
 
+def persist_scored_stream(spark: SparkSession, tables_dir: str, folder: str | None = None, buckets: int = 32) -> DataFrame:
+    """The persistence job: scored topic as a stream, upserted into the stored table, replay-safe.
 
-def persist_scored_stream(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """The persistence job: scored topic as a stream, upserted per micro-batch, replay-safe."""
-    return _run_persist(spark, tables_dir, "persist_scored_stream", keep_payload=False, folder=folder)
+    ``buckets`` is fixed by a folder's first run; about one per 128 MB of the table is right.
+    """
+    return _run_persist(spark, tables_dir, "persist_scored_stream", False, folder, buckets)
 
 
-def persist_scored_keep_payload(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+def persist_scored_keep_payload(spark: SparkSession, tables_dir: str, folder: str | None = None, buckets: int = 32) -> DataFrame:
     """The persistence job with the fallback write that stores a new id whole on first sight."""
-    return _run_persist(spark, tables_dir, "persist_scored_keep_payload", keep_payload=True, folder=folder)
+    return _run_persist(spark, tables_dir, "persist_scored_keep_payload", True, folder, buckets)
 
 
 def write_result_lookup_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -330,7 +328,7 @@ def replay_history_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def detect_store_report(spark: SparkSession, tables_dir: str, now_ms: int | None = None, cfg: RuleConfig = RuleConfig()) -> DataFrame:
-    """Score the raw topic, store the scored rows, publish them, then grade the whole table."""
+    """Score the raw topic, store the scored rows, publish them, then grade the whole table and print the report."""
     folder = run_folder(spark, "detect_store_report")
     now = _now(now_ms)
     scored = _arrival_scored(spark, tables_dir, now, cfg)
@@ -341,7 +339,10 @@ def detect_store_report(spark: SparkSession, tables_dir: str, now_ms: int | None
     incoming = written.where(tid.isNotNull() & (tid != ""))
     table = U.upsert_scored(read_table(spark, tables_dir, "result_store"), incoming, now)
     table.write.parquet(f"{folder}/result_store")
-    return V.accuracy_report(spark.read.schema(RESULT_STORE).parquet(f"{folder}/result_store"))
+    V.accuracy_report(spark.read.schema(RESULT_STORE).parquet(f"{folder}/result_store")).write.parquet(f"{folder}/report")
+    report = spark.read.parquet(f"{folder}/report")
+    report.show(truncate=False, vertical=True)
+    return report
 
 
 def daily_scoring_runs(spark: SparkSession, tables_dir: str, now_ms: int | None = None, cfg: RuleConfig = RuleConfig(), folder: str | None = None) -> DataFrame:
@@ -473,8 +474,11 @@ def streaming_counter_rate(
     from cardsentry.streaming.panels import close_open_rates, start_counter_rate
 
     folder = run_folder(spark, "streaming_counter_rate")
-    start_counter_rate(
-        spark, table_path(tables_dir, "metric_samples"), f"{folder}/rates", f"{folder}/checkpoint", metric, matchers, delay_ms=delay_ms
-    ).awaitTermination()
-    emitted = spark.read.schema("eval_ts_ms BIGINT, series STRING, rate DOUBLE").parquet(f"{folder}/rates")
-    return close_open_rates(emitted, _samples(spark, tables_dir), metric, matchers)
+    source = table_path(tables_dir, "metric_samples")
+    start_counter_rate(spark, source, f"{folder}/rates", f"{folder}/checkpoint", metric, matchers, delay_ms=delay_ms).awaitTermination()
+    return close_open_rates(spark, f"{folder}/rates", f"{folder}/checkpoint")
+
+
+def counter_rate_scrape_bound(spark: SparkSession, tables_dir: str, range_ms: int = M.RANGE_MS, step_ms: int = M.STEP_MS) -> DataFrame:
+    """The most samples that each metric series has within one rate window."""
+    return M.scrape_bound(_samples(spark, tables_dir), range_ms, step_ms)

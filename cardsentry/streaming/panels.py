@@ -1,45 +1,37 @@
 """Live dashboard panels fed by metric samples as they arrive.
 
-Counter rates are a windowed aggregation with a watermark: every sample goes
-to each evaluation time whose trailing window holds it, the samples of one
-series and time are gathered (at most one window's worth of scrapes), and the
-rate is emitted once, in append mode, when the watermark has passed that time.
-A sample reaches evaluation times up to one range ahead of it, so the watermark
-trails them by the range besides the delay that late samples are allowed.
-Windows still open when the input ends are closed from the landed samples.
+After each micro-batch the counter rates of all evaluation times that the watermark has
+passed are computed and written, each once.  Beside the query's checkpoint stay only the
+samples that a later evaluation time can still use, at most one range and the delay that
+late samples are allowed, however long the stream runs.  When input ends, the times
+still open are closed from those same samples.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsentry.operators import series as M
+from cardsentry.session import is_written, make_folder
 from cardsentry.sources.tables import stream_table
 
+RATES = "eval_ts_ms bigint, series string, rate double"
+SAMPLES = "series string, ts_ms bigint, sample_value double"
+# One line per micro-batch: the newest sample time, the last closed evaluation time, and where open samples are.
+PROGRESS = "batch_id bigint, newest bigint, closed bigint, folder string"
+NEVER = -(2**62)
 
-def _eval_times_unbounded(ts, window_ms: int, step_ms: int):
-    lo = F.ceil(ts / F.lit(step_ms)).cast("long") * step_ms
-    hi = F.floor((ts + F.lit(window_ms - 1)) / F.lit(step_ms)).cast("long") * step_ms
-    return F.sequence(lo, hi, F.lit(step_ms).cast("long"))
 
-
-def rate_of_samples(samples):
-    """Restart-aware per-second rate of an array of (ts_ms, sample_value) structs; null below two samples."""
-    s = F.array_sort(F.array_distinct(samples))
-    n = F.size(s)
-
-    def step(acc, i):
-        a = F.element_at(s, i - 1)["sample_value"]
-        b = F.element_at(s, i)["sample_value"]
-        return acc + F.when(b >= a, b - a).otherwise(b)
-
-    increase = F.aggregate(F.sequence(F.lit(2), F.greatest(n, F.lit(2))), F.lit(0.0), step)
-    span = (F.element_at(s, -1)["ts_ms"] - F.element_at(s, 1)["ts_ms"]) / F.lit(1000.0)
-    return F.when(n >= 2, increase / span)
+def _progress(spark: SparkSession, checkpoint: str, before: int | None = None) -> Row | None:
+    """The latest line, or that of the batch preceding ``before``."""
+    make_folder(spark, f"{checkpoint}/rates")
+    lines = spark.read.schema(PROGRESS).parquet(f"{checkpoint}/rates")
+    return (lines if before is None else lines.where(F.col("batch_id") < before)).orderBy(F.desc("batch_id")).first()
 
 
 def start_counter_rate(
@@ -53,22 +45,45 @@ def start_counter_rate(
     step_ms: int = M.STEP_MS,
     delay_ms: int = 60_000,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    samples = stream_table(spark, source, "metric_samples")
-    picked = M.pick_series(samples, metric, matchers).where(~F.isnan("sample_value"))
-    exploded = picked.withColumn("eval_ts_ms", F.explode(_eval_times_unbounded(F.col("ts_ms"), range_ms, step_ms)))
-    timed = exploded.withColumn("eval_ts", F.timestamp_millis("eval_ts_ms")).withWatermark("eval_ts", f"{int(delay_ms) + int(range_ms)} milliseconds")
-    agg = timed.groupBy("eval_ts", "eval_ts_ms", "series").agg(F.collect_list(F.struct("ts_ms", "sample_value")).alias("_s"))
-    rates = agg.select("eval_ts_ms", "series", rate_of_samples(F.col("_s")).alias("rate")).where(F.col("rate").isNotNull())
-    writer = rates.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    """Write the rates of each evaluation time once the watermark has passed it."""
+    make_folder(spark, out_path)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark, last = batch.sparkSession, _progress(batch.sparkSession, checkpoint, batch_id)
+        times = [t for t in (last and last["newest"], batch.agg(F.max("ts_ms")).first()[0]) if t is not None]
+        if not times:
+            return
+        newest, closed = max(times), last["closed"] if last else NEVER
+        until = max((newest - delay_ms) // step_ms * step_ms, closed)
+        samples = M.pick_series(batch, metric, matchers).where(~F.isnan("sample_value"))
+        if last:
+            samples = samples.unionByName(spark.read.schema(SAMPLES).parquet(last["folder"]))
+        here = f"{checkpoint}/samples/{batch_id}-{uuid.uuid4().hex}"
+        samples.where(F.col("ts_ms") > closed + step_ms - range_ms).distinct().write.parquet(f"{here}/all")
+        samples = spark.read.schema(SAMPLES).parquet(f"{here}/all")
+        if until > closed and not is_written(spark, f"{out_path}/{batch_id}"):
+            M.counter_rate_of(samples, (closed + step_ms, until), range_ms, step_ms).write.mode("overwrite").parquet(f"{out_path}/{batch_id}")
+        samples.where(F.col("ts_ms") > until + step_ms - range_ms).write.parquet(f"{here}/open")
+        line = spark.createDataFrame([(batch_id, newest, until, f"{here}/open")], PROGRESS)
+        line.coalesce(1).write.mode("append").parquet(f"{checkpoint}/rates")
+
+    writer = stream_table(spark, source, "metric_samples", max_files_per_trigger).writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(out_path)
+    return writer.start()
+
+
+def read_rates(spark: SparkSession, out_path: str) -> DataFrame:
+    return spark.read.schema(RATES).option("recursiveFileLookup", "true").parquet(out_path)
 
 
-def close_open_rates(emitted: DataFrame, landed_samples: DataFrame, metric: str = M.DOC_OPS, matchers: Mapping[str, str] | None = None) -> DataFrame:
-    """Final rates once input has ended: emitted rows plus the evaluation times still open."""
-    batch = M.counter_rate(landed_samples, metric, matchers)
-    still_open = batch.join(emitted.select("eval_ts_ms", "series"), ["eval_ts_ms", "series"], "left_anti")
-    grid = M.eval_grid(landed_samples)
-    inside = emitted if grid is None else emitted.where(F.col("eval_ts_ms").between(grid[0], grid[1]))
-    return inside.unionByName(still_open)
+def close_open_rates(spark: SparkSession, out_path: str, checkpoint: str, range_ms: int = M.RANGE_MS, step_ms: int = M.STEP_MS) -> DataFrame:
+    """All rates once input has ended: those written, and those of the times still open."""
+    written, last = read_rates(spark, out_path), _progress(spark, checkpoint)
+    if last is None:
+        return written
+    samples, end = spark.read.schema(SAMPLES).parquet(last["folder"]), last["newest"] // step_ms * step_ms
+    if end <= last["closed"]:
+        return written
+    return written.unionByName(M.counter_rate_of(samples, (last["closed"] + step_ms, end), range_ms, step_ms))
