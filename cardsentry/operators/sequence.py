@@ -59,3 +59,15 @@ def previous_in_group(df: DataFrame, group: str, order_col: str, value: str, blo
     )
     out = inside.join(carry, [group, "_blk"], "left")
     return out.withColumn(name, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag"))).drop("_blk", "_lag", "_first", "_carry")
+
+
+def number_in_group(df: DataFrame, group: str, order_col: str, block: int, name: str) -> DataFrame:
+    """Adds ``name``: the 1-based place of each row in its group, in ``order_col`` order (unique within it).
+
+    Groups are split into blocks of ``order_col``, as in :func:`previous_in_group`.
+    """
+    x = df.withColumn("_blk", F.floor(F.col(order_col) / F.lit(int(block))).cast("long"))
+    earlier = Window.partitionBy(group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = x.groupBy(group, "_blk").agg(F.count(F.lit(1)).alias("_n")).select(group, "_blk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    local = F.row_number().over(Window.partitionBy(group, "_blk").orderBy(order_col))
+    return x.withColumn("_local", local).join(starts, [group, "_blk"]).withColumn(name, F.col("_start") + F.col("_local")).drop("_blk", "_local", "_start")

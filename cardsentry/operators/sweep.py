@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cardsentry.config import DEFAULT_LIMIT, DEFAULT_VALUE, RuleConfig
 from cardsentry.functions.verdict import high_value
 from cardsentry.operators.evaluate import prediction, rate_columns, truth
-from cardsentry.operators.rules import attach_history, history_events, location_flag
+from cardsentry.operators.rules import attach_history, history_events, travel_columns
 
 # (freq_threshold, freq_window_sec, loc_distance_km, loc_window_min): the
 # frequency thresholds at the default location setting, then every distance
@@ -35,6 +35,8 @@ def parameter_sweep(history: DataFrame, grid: Sequence[tuple] = SWEEP_GRID, spli
     context = max([w * 1000 for n, w, _, _ in grid if n > 0 and w > 0] or [0])
     base = RuleConfig(split_ms=split_ms)
     h = attach_history(events, base, "card_key", "producer_ts_ms", ["seq"], lags=lags, context_ms=context)
+    # Distance and gap are computed here once, not again for each setting.
+    h = h.withColumns(travel_columns("producer_ts_ms"))
     hv = high_value(
         F.coalesce(F.col("transaction_value"), F.lit(DEFAULT_VALUE)),
         F.coalesce(F.col("spending_limit"), F.lit(DEFAULT_LIMIT)),
@@ -44,7 +46,8 @@ def parameter_sweep(history: DataFrame, grid: Sequence[tuple] = SWEEP_GRID, spli
     aggs = []
     for i, (n, w, d, m) in enumerate(grid):
         fr = F.coalesce(F.col(f"_lag_{n - 1}") >= t - F.lit(w * 1000), F.lit(False)) if n > 0 and w > 0 else F.lit(False)
-        lc = location_flag("producer_ts_ms", d, m * 60_000)
+        km = F.col("distance_km")
+        lc = F.coalesce((F.col("gap_ms") <= m * 60_000) & ~F.isnan(km) & (km >= float(d)), F.lit(False)) if d > 0 and m > 0 else F.lit(False)
         p = prediction(hv | fr | lc)
         aggs += [
             F.count_if(y & p).cast("long").alias(f"tp{i}"),

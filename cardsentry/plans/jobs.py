@@ -30,6 +30,8 @@ from cardsentry.operators import upsert as U
 from cardsentry.operators import percentiles as P
 from cardsentry.operators.episodes import grade_episodes
 from cardsentry.operators.incidents import COOLDOWNS_MS, incidents
+from cardsentry.operators.lineage import audit_results
+from cardsentry.operators.lineage import result_history as result_states
 from cardsentry.operators.messages import score_decoded
 from cardsentry.operators.state import build_card_state as _state_rows
 from cardsentry.schemas import (
@@ -166,6 +168,45 @@ def rule_parameter_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parameter_sweep(read_table(spark, tables_dir, "txn_history"), SWEEP_GRID)
 
 
+def correct_late_verdicts(spark: SparkSession, tables_dir: str, now_ms: int | None = None, cfg: RuleConfig = RuleConfig()) -> DataFrame:
+    """Messages whose live verdict was wrong because they, or others of their card, came late.
+
+    The corrected scored rows are published.  A message without a producer time counts at its
+    broker time.
+    """
+    folder, none = run_folder(spark, "correct_late_verdicts"), -(2**62)
+    decoded, given = _landed_decoded(spark, folder, tables_dir, none), F.col("producer_ts_ms") != none
+    events = decoded.withColumn("event_ts_ms", F.when(given, F.col("producer_ts_ms")).otherwise(F.unix_millis("msg_ts")))
+    events = events.withColumn("producer_ts_ms", F.when(given, F.col("producer_ts_ms")).otherwise(F.lit(_now(now_ms))))
+    live = score_decoded(decoded, cfg, clock="arrival").select(*R.MESSAGE_ID, F.col("detected_types").alias("live_types"))
+    true = R.score_events(events, cfg, "card_key", "event_ts_ms", ["msg_offset"], dedupe_on=R.MESSAGE_ID)
+    wrong = true.join(live, list(R.MESSAGE_ID)).where("live_types != detected_types").withColumn("proc_ts_ms", F.unix_millis(F.current_timestamp()))
+    wrong.write.parquet(f"{folder}/corrected")
+    written = spark.read.parquet(f"{folder}/corrected")
+    E.scored_json(written).write.parquet(f"{folder}/published")
+    return written.select("msg_offset", "transaction_id", "card_key", "event_ts_ms", "live_types", F.col("detected_types").alias("corrected_types"))
+
+
+def train_anomaly_model(spark: SparkSession, tables_dir: str, split_ts_ms: int | None = None, cfg: RuleConfig = RuleConfig(), folder: str | None = None) -> DataFrame:
+    """Learn to recognise anomalies from the history before ``split_ts_ms``; score the rest beside the rules."""
+    from cardsentry.operators import anomaly_model as A
+
+    folder = folder or run_folder(spark, "train_anomaly_model")
+    split = A.SPLIT_TS_MS if split_ts_ms is None else int(split_ts_ms)
+    events = R.history_events(_history(spark, tables_dir))
+    # Sorted files make the forest's draws repeatable.
+    A.features(events).withColumn("train", (F.col("t") < split).cast("int")).repartition("train", F.pmod("seq", F.lit(64))).sortWithinPartitions("seq").write.partitionBy("train").parquet(f"{folder}/features")
+    known = spark.read.parquet(f"{folder}/features")
+    scored = A.score_with_model(known.where("train = 1"), known.where("train = 0"), folder)
+    flags = R.score_events(events, cfg, "card_key", "producer_ts_ms", ["seq"]).select("seq", F.col("anomaly").alias("rule_flag"))
+    scored.join(flags, "seq").select("seq", "labelled", "rule_flag", "score").write.parquet(f"{folder}/scored")
+    written = spark.read.parquet(f"{folder}/scored")
+    report = A.quality_report(written)
+    report.write.parquet(f"{folder}/report")
+    report.show()
+    return written
+
+
 # ---------------------------------------------------------------- scoring as a stream
 
 
@@ -287,8 +328,27 @@ def upsert_keep_payload(spark: SparkSession, tables_dir: str, now_ms: int | None
 
 
 def upsert_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    kept = S.storable(distinct_messages(read_table(spark, tables_dir, "scored_messages")))
-    return U.upsert_stats(read_table(spark, tables_dir, "result_store"), kept)
+    """Write counts per batch; the decoded messages are written first, as the counts read them several times."""
+    return U.upsert_stats(_results(spark, tables_dir), _landed_storable(spark, tables_dir, "upsert_stats"))
+
+
+def _landed_storable(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    folder = run_folder(spark, name)
+    S.storable(distinct_messages(read_table(spark, tables_dir, "scored_messages"))).write.parquet(f"{folder}/messages")
+    return spark.read.parquet(f"{folder}/messages")
+
+
+def result_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state of each transaction's result, with its period; written as a table."""
+    folder = run_folder(spark, "result_history")
+    result_states(_landed_storable(spark, tables_dir, "result_history")).write.parquet(f"{folder}/history")
+    return spark.read.parquet(f"{folder}/history")
+
+
+def audit_result_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results that are missing, outdated or without a source."""
+    topic = read_table(spark, tables_dir, "scored_messages")
+    return audit_results(_results(spark, tables_dir), S.storable(topic), topic)
 
 
 def _run_persist(spark: SparkSession, tables_dir: str, name: str, keep_payload: bool, folder: str | None, buckets: int) -> DataFrame:
