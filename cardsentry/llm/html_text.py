@@ -48,6 +48,10 @@ ASIDE_WORDS = frozenset(
     " newsletter notice popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 
+# Beside these, a word only says how the element is set up: has-sidebar, no-comments, share-enabled.
+SETTING_WORDS = frozenset("has no not with without is show hide enabled disabled on off open closed".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 
 class Piece(NamedTuple):
     """A tag, or a text with the path of block elements around it."""
@@ -133,6 +137,12 @@ def shown(pattern: Pattern) -> str:
     return " ".join(x if isinstance(x, str) else f"({shown(x[1])}){x[0]}" for x in pattern)
 
 
+def names_aside(mark: str) -> bool:
+    """Whether a class name such as ``comment-list`` or ``site-footer`` stands for something beside the text."""
+    words = mark.split("-")
+    return not ASIDE_WORDS.isdisjoint(words) and SETTING_WORDS.isdisjoint(words)
+
+
 def is_aside(path: str, named: bool = True) -> bool:
     """Whether a text stands in a menu, header, footer, form or the like, or with ``named`` in an element with such a class.
 
@@ -140,7 +150,7 @@ def is_aside(path: str, named: bool = True) -> bool:
     """
     for label in path.split("/"):
         name, *marks = label.split(".")
-        if name in ASIDE_TAGS or named and name not in ("html", "body") and ASIDE_WORDS.intersection(marks):
+        if name in ASIDE_TAGS or named and name not in ("html", "body") and any(map(names_aside, marks)):
             return True
     return False
 
@@ -183,7 +193,8 @@ def main_text(page: str, fixed: dict[str, list[str]]) -> str:
     """Blocks of main text, one per line.
 
     That is the page's own article if it has one, else all text outside menus, adverts
-    and the like that the template doesn't repeat.  An element whose class names an
+    and the like that the template doesn't repeat.  Articles that hold less than half of that
+    text, headings aside, only point to other pages.  An element whose class names an
     aside still counts if nothing else holds the article or any text.
     """
     found = list(tokens(page))
@@ -191,6 +202,12 @@ def main_text(page: str, fixed: dict[str, list[str]]) -> str:
     plain = {p for p in paths if not is_aside(p)}
     unnamed = {p for p in paths if not is_aside(p, named=False)}
     article = {p for p in plain if in_article(p)} or {p for p in unnamed if in_article(p) and not is_aside(article_part(p))}
+    size = Counter()
+    for x in found:
+        if x.kind == TEXT and x.path.rsplit("/", 1)[-1].split(".")[0] not in HEADINGS:
+            size[x.path] += len(x.text.strip())
+    if 2 * sum(size[p] for p in article) < sum(size[p] for p in plain | article):
+        plain, article = plain - article, set()
     keep = article or plain or unnamed
     blocks: dict[int, list[str]] = defaultdict(list)
     for x in found:

@@ -193,12 +193,20 @@ def test_pages_with_and_without_an_article_on_one_host(spark):
     "<body class='sidebar'><div><p>Text</p></div></body>",
     "<div class='content no-comments'><p>Text</p></div>",
     "<article class='post share-enabled'><p>Text</p></article><div class='share'>Send</div>",
+    "<div class='post'><p>Text</p></div><article><h3>Another story</h3></article>",
+    *(f"<div class='post'><p>Text</p></div><div class='{name}'><p>Something else</p></div>" for name in ("comment-list", "cookie-banner", "site-footer", "main-nav", "ad-slot", "related_posts")),
     "<div class='widget'><article><p>Text</p><div class='ad'>Buy</div></article></div><p>More</p>",
 ])
 def test_class_names_around_an_article_do_not_hide_it(page):
     assert main_text(page, {}) == "Text"
 
 
+def test_teasers_of_other_articles_are_left_out():
+    teaser = "<article><h3>More</h3><p>Some</p></article>"
+    for around in ("{}", "<div class='related-posts'>{}</div>", "<aside>{}</aside>"):
+        assert main_text("<div class='post'><p>The text of this page</p></div>" + around.format(teaser), {}) == "The text of this page"
+
+
 def test_notices_in_the_same_slot_as_the_text_are_left_out():
     pages = [f"<div><p>We use cookies</p><p>Text {i}</p></div>" for i in range(6)]
     assert [main_text(p, infer_wrapper(pages).fixed) for p in pages] == [f"Text {i}" for i in range(6)]
