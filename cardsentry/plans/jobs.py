@@ -360,7 +360,7 @@ def _run_persist(spark: SparkSession, tables_dir: str, name: str, keep_payload:
     return refresh_table(spark, _results(spark, tables_dir), f"{folder}/log", f"{folder}/table", keep_payload, buckets)
 
 
-def persist_scored_stream(spark: SparkSession, tables_dir: str, folder: str | None = None, buckets: int = 32) -> DataFrame:
+def persist_scored_stream(spark: SparkSession, tables_dir: str, folder: str | None = None, buckets: int = 16) -> DataFrame:
     """The persistence job: scored topic as a stream, upserted into the stored table, replay-safe.
 
     ``buckets`` is fixed by a folder's first run; about one per 128 MB of the table is right.
@@ -368,7 +368,7 @@ def persist_scored_stream(spark: SparkSession, tables_dir: str, folder: str | No
     return _run_persist(spark, tables_dir, "persist_scored_stream", False, folder, buckets)
 
 
-def persist_scored_keep_payload(spark: SparkSession, tables_dir: str, folder: str | None = None, buckets: int = 32) -> DataFrame:
+def persist_scored_keep_payload(spark: SparkSession, tables_dir: str, folder: str | None = None, buckets: int = 16) -> DataFrame:
     """The persistence job with the fallback write that stores a new id whole on first sight."""
     return _run_persist(spark, tables_dir, "persist_scored_keep_payload", True, folder, buckets)
 

@@ -54,7 +54,7 @@ def _write_buckets(rows: DataFrame, buckets: int, path: str, mode: str = "errori
     rows.withColumn("bucket", bucket_of(buckets)).repartition("bucket").write.mode(mode).partitionBy("bucket").parquet(path)
 
 
-def start_persist(raw: DataFrame, log_path: str, checkpoint: str, available_now: bool = True, interval: str = "100 milliseconds", buckets: int = 32) -> StreamingQuery:
+def start_persist(raw: DataFrame, log_path: str, checkpoint: str, available_now: bool = True, interval: str = "100 milliseconds", buckets: int = 16) -> StreamingQuery:
     rows = storable(raw).select("transaction_id", "msg_ts", "msg_offset", *MUTABLE_FIELDS, "anomaly_type", "detected_types")
 
     run = hashlib.blake2b(checkpoint.encode(), digest_size=8).hexdigest()
@@ -93,7 +93,7 @@ def _manifest(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(MANIFEST).parquet(f"{table_path}/manifest")
 
 
-def refresh_table(spark: SparkSession, stored: DataFrame, log_path: str, table_path: str, keep_payload: bool = False, buckets: int = 32) -> DataFrame:
+def refresh_table(spark: SparkSession, stored: DataFrame, log_path: str, table_path: str, keep_payload: bool = False, buckets: int = 16) -> DataFrame:
     """Bring the table at ``table_path`` up to date with the log, and read it.
 
     ``stored`` is the table before the first message; its rows are put into buckets once.
