@@ -194,10 +194,11 @@ def train_anomaly_model(spark: SparkSession, tables_dir: str, split_ts_ms: int |
     folder = folder or run_folder(spark, "train_anomaly_model")
     split = A.SPLIT_TS_MS if split_ts_ms is None else int(split_ts_ms)
     events = R.history_events(_history(spark, tables_dir))
-    # Sorted files make the forest's draws repeatable.
-    A.features(events).withColumn("train", (F.col("t") < split).cast("int")).repartition("train", F.pmod("seq", F.lit(64))).sortWithinPartitions("seq").write.partitionBy("train").parquet(f"{folder}/features")
+    A.features(events).write.parquet(f"{folder}/features")
     known = spark.read.parquet(f"{folder}/features")
-    scored = A.score_with_model(known.where("train = 1"), known.where("train = 0"), folder)
+    # Sorted files of their own make the forest's draws repeatable, whatever the other rows hold.
+    known.where(F.col("t") < split).repartition(F.pmod("seq", F.lit(64))).sortWithinPartitions("seq").write.parquet(f"{folder}/train")
+    scored = A.score_with_model(spark.read.parquet(f"{folder}/train"), known.where(F.col("t") >= split), folder)
     flags = R.score_events(events, cfg, "card_key", "producer_ts_ms", ["seq"]).select("seq", F.col("anomaly").alias("rule_flag"))
     scored.join(flags, "seq").select("seq", "labelled", "rule_flag", "score").write.parquet(f"{folder}/scored")
     written = spark.read.parquet(f"{folder}/scored")
