@@ -1,14 +1,13 @@
 """Main text of web pages, by wrappers inferred from pages of the same host.
 
-Pages of one host share a template.  A wrapper is a union-free regular expression
-over html tokens: tags, text slots, optional groups ``( )?`` and repeated groups
-``( )+``.  It starts as one page and is aligned with further pages of the host;
-where they differ, the tokens that one side lacks become an optional group, and
-runs of equal groups fold into a repeated one.  The pattern describes the template.
-
-Texts are not read by the pattern, but by the path of elements around them: a page's
-article element if it has one, else what the template doesn't repeat in the same slot.
-Wrappers come from a bounded number of pages per host; all pages are read.
+Pages of one host share templates.  The wrapper of a template is a union-free regular
+expression over html tokens: tags, text slots, optional and repeated groups.  It starts as
+one page and is aligned with further ones; pages too unlike it start another wrapper.
+
+A page is matched against the wrappers of its host, which gives each of its texts a slot.
+A wrapper knows of each slot which elements surround it and which texts the template
+repeats there; that decides which slots hold the article.  Wrappers come from a
+bounded number of pages per host, then again from the pages that fit none; all are read.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ import json
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from functools import lru_cache
 from typing import NamedTuple
 
 import pandas as pd
@@ -26,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardsentry.llm.patterns import Matcher, Pattern, aligned, alike, folded
+from cardsentry.llm.tables import landed
 from cardsentry.llm.url_filter import host_of
 
 SAMPLE_PAGES = 12
@@ -99,44 +100,6 @@ def tokens(page: str) -> Iterator[Piece]:
     yield from words(len(page))
 
 
-Pattern = tuple  # of tokens (str) and groups (mark, Pattern), the mark being "?" or "+"
-
-
-def folded(items: Pattern, longest: int = 12) -> Pattern:
-    """Turn runs of equal neighbouring groups into one repeated group."""
-    out: list = []
-    for item in items:
-        out.append(item)
-        for size in range(1, min(longest, len(out)) + 1):
-            tail = tuple(out[-size:])
-            if len(out) > size and out[-size - 1] == ("+", tail):
-                del out[-size:]
-                break
-            if len(out) >= 2 * size and tuple(out[-2 * size : -size]) == tail and tail != (TEXT,) * size:
-                out[-2 * size :] = [("+", tail)]
-                break
-    return tuple(out)
-
-
-def aligned(a: Pattern, b: Pattern) -> Pattern:
-    """The union-free pattern of both: what only one side has becomes optional."""
-    bare = [tuple(x[1] if isinstance(x, tuple) and x[0] == "?" else (x,) for x in side) for side in (a, b)]
-    left, right = ([x for group in side for x in group] for side in bare)
-    optional = [isinstance(x, tuple) and x[0] == "?" for x in a for _ in (x[1] if isinstance(x, tuple) and x[0] == "?" else (x,))]
-    out: list = []
-    for kind, i, j, k, l in SequenceMatcher(None, left, right, autojunk=False).get_opcodes():
-        if kind == "equal":
-            for at in range(i, j):
-                out.append(("?", (left[at],)) if optional[at] else left[at])
-        else:
-            out += [("?", tuple(side)) for side in (left[i:j], right[k:l]) if side]
-    return folded(tuple(out))
-
-
-def shown(pattern: Pattern) -> str:
-    return " ".join(x if isinstance(x, str) else f"({shown(x[1])}){x[0]}" for x in pattern)
-
-
 def names_aside(mark: str) -> bool:
     """Whether a class name such as ``comment-list`` or ``site-footer`` stands for something beside the text."""
     words = mark.split("-")
@@ -165,84 +128,226 @@ def article_part(path: str) -> str:
     return "/".join(labels[next((i for i, label in enumerate(labels) if in_article(label)), 0) :])
 
 
-class Wrapper(NamedTuple):
-    pattern: str
-    fixed: dict[str, list[str]]  # path of a text slot: texts that most pages with the slot repeat
-
-
-def infer_wrapper(pages: list[str]) -> Wrapper:
-    """Align pages of one host and find the texts that belong to the template."""
-    pattern: Pattern | None = None
-    slots: Counter[str] = Counter()
-    texts: Counter[tuple[str, str]] = Counter()
-    for page in pages:
-        found = list(tokens(page))
-        own = folded(tuple(x.kind for x in found if x.kind))
-        pattern = own if pattern is None else aligned(pattern, own)
-        here = {(x.path, x.text.strip()) for x in found if x.kind == TEXT}
-        texts.update(here)
-        slots.update({path for path, _ in here})
-    fixed = defaultdict(list)
-    for (path, text), n in texts.items():
-        if n > 2 and 2 * n > slots[path]:
-            fixed[path].append(text)
-    return Wrapper(shown(pattern or ()), dict(fixed))
-
-
-def main_text(page: str, fixed: dict[str, list[str]]) -> str:
-    """Blocks of main text, one per line.
-
-    That is the page's own article if it has one, else all text outside menus, adverts
-    and the like that the template doesn't repeat.  Articles that hold less than half of that
-    text, headings aside, only point to other pages.  An element whose class names an
-    aside still counts if nothing else holds the article or any text.
+class Slot(NamedTuple):
+    """A place for text in a wrapper."""
+
+    path: str  # the block elements around it
+    fixed: frozenset[str]  # texts that most pages repeat here
+
+    @property
+    def plain(self) -> bool:
+        return not is_aside(self.path)
+
+    @property
+    def unnamed(self) -> bool:
+        return not is_aside(self.path, named=False)
+
+    @property
+    def article(self) -> bool:
+        return in_article(self.path) and (self.plain or self.unnamed and not is_aside(article_part(self.path)))
+
+    @property
+    def heading(self) -> bool:
+        return self.path.rsplit("/", 1)[-1].split(".")[0] in HEADINGS
+
+
+def outline(found: list[Piece]) -> tuple[list[str], list[int]]:
+    """The token stream of a page for its wrapper, and the place in it of every piece.
+
+    Text of one block is one token.  Ends that html lets a page leave out count only
+    between two texts, and paragraphs without text not at all.
+    """
+    stream: list[str] = []
+    places: list[int] = []
+    ended = ""
+    for piece in found:
+        if piece.kind[1:] in CLOSES_ITSELF:
+            ended = piece.kind
+        elif piece.kind == TEXT:
+            if stream and stream[-1] == TEXT and ended:
+                stream.append(ended)
+            if not stream or stream[-1] != TEXT:
+                stream.append(TEXT)
+            ended = ""
+        elif piece.kind:
+            if stream and stream[-1].split(".")[0] == "p":
+                stream.pop()
+            stream.append(piece.kind)
+            ended = ""
+        places.append(len(stream) - 1)
+    return stream, places
+
+
+def page_pattern(stream: list[str]) -> Pattern:
+    """The pattern of one page.  Paragraphs, list items and the like may always repeat."""
+    items: list = []
+    for token in stream:
+        if token == TEXT and items and isinstance(items[-1], str) and items[-1].split(".")[0] in CLOSES_ITSELF:
+            items.append(("+", (items.pop(), TEXT)))
+        else:
+            items.append(token)
+    return folded(tuple(items), TEXT)
+
+
+class Wrapper:
+    """The pattern of a template, and its text slots by their position in the pattern."""
+
+    def __init__(self, pattern: Pattern, slots: dict[int, Slot]) -> None:
+        self.pattern = pattern
+        self.matcher = Matcher(pattern)
+        self.slots = slots
+        self.plain = {at for at, slot in slots.items() if slot.plain}
+        self.unnamed = {at for at, slot in slots.items() if slot.unnamed}
+        self.article = {at for at, slot in slots.items() if slot.article}
+        self.heading = {at for at, slot in slots.items() if slot.heading}
+
+    def read(self, found: list[Piece]) -> str | None:
+        """Blocks of main text of a page, one per line; None if the page has another template.
+
+        That is the text in slots of an article if the page fills any, else in all slots
+        outside menus, adverts and the like, without what the template repeats there.
+        Articles that hold less than half of that text, headings aside, only point to other
+        pages.  A slot in an element whose class names an aside still counts if nothing
+        else holds the article or any text.
+        """
+        stream, places = outline(found)
+        positions = self.matcher.positions(stream)
+        if positions is None or any(token == TEXT and at not in self.slots for token, at in zip(stream, positions)):
+            return None
+        size: Counter[int] = Counter()
+        for piece, place in zip(found, places):
+            if piece.kind == TEXT:
+                size[positions[place]] += 0 if positions[place] in self.heading else len(piece.text.strip())
+        plain, article = self.plain & size.keys(), self.article & size.keys()
+        if 2 * sum(size[at] for at in article) < sum(size[at] for at in plain | article):
+            plain, article = plain - article, set()
+        keep = article or plain or self.unnamed & size.keys()
+        blocks: dict[int, list[str]] = defaultdict(list)
+        for piece, place in zip(found, places):
+            if piece.kind == TEXT:
+                at = positions[place]
+                if at in keep and (article or piece.text.strip() not in self.slots[at].fixed):
+                    blocks[piece.block].append(piece.text)
+            elif not piece.kind and piece.block in blocks:
+                blocks[piece.block].append(piece.text)
+        lines = (" ".join(html.unescape("".join(parts)).split()) for parts in blocks.values())
+        return "\n".join(line for line in lines if line)
+
+
+def infer_wrappers(pages: list[str]) -> list[Wrapper]:
+    """The templates of some pages of one host.
+
+    Each page is aligned with the pattern most like it, or starts a new one if none
+    has half of its tokens in common.
     """
+    streams = [list(tokens(page)) for page in pages]
+    patterns: list[Pattern] = []
+    for found in streams:
+        own = page_pattern(outline(found)[0])
+        share, best = max(((alike(pattern, own), -at) for at, pattern in enumerate(patterns)), default=(0.0, 0))
+        if share >= 0.5:
+            patterns[-best] = aligned(patterns[-best], own)
+        else:
+            patterns.append(own)
+    return [Wrapper(pattern, text_slots(Matcher(pattern), streams)) for pattern in patterns]
+
+
+def text_slots(matcher: Matcher, streams: list[list[Piece]]) -> dict[int, Slot]:
+    """The text slots that the pages which fit a pattern fill."""
+    paths: dict[int, str] = {}
+    texts: dict[int, Counter[str]] = defaultdict(Counter)
+    filled: Counter[int] = Counter()
+    for found in streams:
+        stream, places = outline(found)
+        positions = matcher.positions(stream)
+        if positions is None:
+            continue
+        here: dict[int, set[str]] = defaultdict(set)
+        for piece, place in zip(found, places):
+            if piece.kind == TEXT:
+                paths.setdefault(positions[place], piece.path)
+                here[positions[place]].add(piece.text.strip())
+        for at, own in here.items():
+            texts[at].update(own)
+            filled[at] += 1
+    return {at: Slot(path, frozenset(text for text, n in texts[at].items() if n > 2 and 2 * n > filled[at])) for at, path in paths.items()}
+
+
+def own_wrapper(found: list[Piece]) -> Wrapper:
+    """The pattern of a single page."""
+    pattern = page_pattern(outline(found)[0])
+    return Wrapper(pattern, text_slots(Matcher(pattern), [found]))
+
+
+def wrapped_text(found: list[Piece], wrappers: Iterable[Wrapper]) -> str | None:
+    """The main text of a page by the first wrapper that fits it."""
+    return next((text for wrapper in wrappers if (text := wrapper.read(found)) is not None), None)
+
+
+def main_text(page: str, wrappers: Iterable[Wrapper] = ()) -> str:
+    """The main text of a page by the first wrapper that fits it, else by the page's own pattern."""
     found = list(tokens(page))
-    paths = {x.path for x in found if x.kind == TEXT}
-    plain = {p for p in paths if not is_aside(p)}
-    unnamed = {p for p in paths if not is_aside(p, named=False)}
-    article = {p for p in plain if in_article(p)} or {p for p in unnamed if in_article(p) and not is_aside(article_part(p))}
-    size = Counter()
-    for x in found:
-        if x.kind == TEXT and x.path.rsplit("/", 1)[-1].split(".")[0] not in HEADINGS:
-            size[x.path] += len(x.text.strip())
-    if 2 * sum(size[p] for p in article) < sum(size[p] for p in plain | article):
-        plain, article = plain - article, set()
-    keep = article or plain or unnamed
-    blocks: dict[int, list[str]] = defaultdict(list)
-    for x in found:
-        if x.kind == TEXT and x.path in keep and (article or x.text.strip() not in fixed.get(x.path, ())) or not x.kind and x.block in blocks:
-            blocks[x.block].append(x.text)
-    lines = (" ".join(html.unescape("".join(parts)).split()) for parts in blocks.values())
-    return "\n".join(line for line in lines if line)
-
-
-def infer_wrappers(pages: DataFrame, sample: int = SAMPLE_PAGES) -> DataFrame:
-    """(host, pattern, fixed) from at most ``sample`` pages of each host, chosen by a hash."""
-    chosen = pages.select(host_of(F.col("url")).alias("host"), "html", F.xxhash64("page_id", "url").alias("draw")).where("html is not null")
-    chosen = chosen.withColumn("nth", F.row_number().over(Window.partitionBy("host").orderBy("draw"))).where(F.col("nth") <= sample)
+    text = wrapped_text(found, wrappers)
+    return own_wrapper(found).read(found) or "" if text is None else text
+
+
+def dumped(wrappers: list[Wrapper]) -> str:
+    return json.dumps([[w.pattern, [[at, slot.path, sorted(slot.fixed)] for at, slot in w.slots.items()]] for w in wrappers])
+
+
+@lru_cache(64)
+def loaded(wrappers: str) -> list[Wrapper]:
+    return [Wrapper(pattern, {at: Slot(path, frozenset(fixed)) for at, path, fixed in slots}) for pattern, slots in json.loads(wrappers)]
+
+
+def host_wrappers(pages: DataFrame, sample: int = SAMPLE_PAGES) -> DataFrame:
+    """(host, wrappers) from at most ``sample`` pages of each host, chosen by a hash.  Takes page_id, url, host and html."""
+    chosen = pages.where("html is not null").select("host", "html", F.xxhash64("page_id", "url").alias("draw"))
+    chosen = chosen.withColumn("nth", F.row_number().over(Window.partitionBy("host").orderBy("draw", F.xxhash64("html")))).where(F.col("nth") <= sample)
 
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        found = infer_wrapper(rows.sort_values("nth")["html"].tolist())
-        return pd.DataFrame({"host": [key[0]], "pattern": [found.pattern], "fixed": [json.dumps(found.fixed)]})
+        return pd.DataFrame({"host": [key[0]], "wrappers": [dumped(infer_wrappers(rows.sort_values("nth")["html"].tolist()))]})
 
-    return chosen.select("host", "html", "nth").groupBy("host").applyInPandas(run, "host string, pattern string, fixed string")
+    return chosen.select("host", "html", "nth").groupBy("host").applyInPandas(run, "host string, wrappers string")
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
-    """page_id, url and the main text of every page, from its whole html.
+def read_pages(pages: DataFrame, own: bool) -> DataFrame:
+    """page_id, url, host, text and html: the text by the wrappers of the page's host.
 
-    Null and empty html give an empty text.  Pages without a host share one wrapper.
-    Character references are decoded and white space in a block becomes one space.
+    Pages that no wrapper fits are read by their own pattern if ``own``; else they have
+    no text yet and keep their html.
     """
-    known = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), "html").join(infer_wrappers(pages).select("host", "fixed"), "host", "left")
+    # Written first, so that the join knows the size of the wrappers: it sends small ones to all tasks.
+    wrapped = pages.join(landed(host_wrappers(pages), "page-wrappers"), "host", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(page or "", json.loads(fixed or "{}")) for page, fixed in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
+            texts, left = [], []
+            for page, wrappers in zip(batch.column("html").to_pylist(), batch.column("wrappers").to_pylist()):
+                found = list(tokens(page or ""))
+                text = wrapped_text(found, loaded(wrappers or "[]")) if found else ""
+                if text is None and own:
+                    text = own_wrapper(found).read(found)
+                texts.append(text)
+                left.append(page if text is None else None)
+            yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in ("page_id", "url", "host")), pa.array(texts, pa.string()), pa.array(left, pa.string())], names=["page_id", "url", "host", "text", "html"])
+
+    return wrapped.select("page_id", "url", "host", "html", "wrappers").mapInArrow(run, "page_id bigint, url string, host string, text string, html string")
 
-    return known.select(F.col("page_id").cast("long"), F.col("url").cast("string"), "html", "fixed").mapInArrow(run, "page_id bigint, url string, text string")
+
+def extract_text(pages: DataFrame) -> DataFrame:
+    """page_id, url and the main text of every page, from its whole html.
+
+    Pages that don't fit the first wrappers of their host are used to learn further ones; a
+    page that fits none of those either is read by its own pattern.  Null and empty
+    html give an empty text.  Pages without a host share their wrappers.
+    Character references are decoded and white space in a block becomes one space.
+    """
+    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), host_of(F.col("url")).alias("host"), F.col("html").cast("string"))
+    first = landed(read_pages(rows, own=False), "page-texts")
+    rest = first.where("text is null")
+    texts = first.where("text is not null").select("page_id", "url", "text")
+    return texts if rest.isEmpty() else texts.unionByName(read_pages(rest.drop("text"), own=True).select("page_id", "url", "text"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

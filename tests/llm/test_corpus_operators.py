@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.llm.components import connected_components
 from cardsentry.llm.decontamination import benchmark_overlaps
-from cardsentry.llm.html_text import extract_text, infer_wrapper, main_text
+from cardsentry.llm.html_text import extract_text, infer_wrappers, main_text
 from cardsentry.llm.language_id import identify_languages, learn_languages
 from cardsentry.llm.language_model import score_texts
 from cardsentry.llm.near_duplicates import near_duplicates
@@ -198,18 +198,18 @@ def test_pages_with_and_without_an_article_on_one_host(spark):
     "<div class='widget'><article><p>Text</p><div class='ad'>Buy</div></article></div><p>More</p>",
 ])
 def test_class_names_around_an_article_do_not_hide_it(page):
-    assert main_text(page, {}) == "Text"
+    assert main_text(page) == "Text"
 
 
 def test_teasers_of_other_articles_are_left_out():
     teaser = "<article><h3>More</h3><p>Some</p></article>"
     for around in ("{}", "<div class='related-posts'>{}</div>", "<aside>{}</aside>"):
-        assert main_text("<div class='post'><p>The text of this page</p></div>" + around.format(teaser), {}) == "The text of this page"
+        assert main_text("<div class='post'><p>The text of this page</p></div>" + around.format(teaser)) == "The text of this page"
 
 
 def test_notices_in_the_same_slot_as_the_text_are_left_out():
     pages = [f"<div><p>We use cookies</p><p>Text {i}</p></div>" for i in range(6)]
-    assert [main_text(p, infer_wrapper(pages).fixed) for p in pages] == [f"Text {i}" for i in range(6)]
+    assert [main_text(p, infer_wrappers(pages)) for p in pages] == [f"Text {i}" for i in range(6)]
 
 
 def test_blocked_addresses_pass_their_verdict_to_aliases(spark):
