@@ -41,15 +41,16 @@ class RuleConfig:
 
     A window, threshold or distance of zero or less switches its rule off.
     ``split_ms`` is the time span of one slice of a card's history in batch
-    scoring; slices let one busy card spread over many tasks.  It must be at
-    least the frequency window and is raised to it when smaller.
+    scoring; slices let one busy card spread over many tasks.  It is raised to the
+    rules' longest window when smaller.  Events of one such window are read twice per
+    slice, so it should be several times as long.
     """
 
     freq_window_sec: int = 60
     freq_threshold: int = 6
     loc_distance_km: float = 1500.0
     loc_window_min: int = 15
-    split_ms: int = 3_600_000
+    split_ms: int = 14_400_000
 
     @property
     def freq_on(self) -> bool:

@@ -10,12 +10,13 @@ in epoch milliseconds.  Two pieces of history are attached to every event:
 
 A busy card (one card may carry a large share of all traffic) must not land in
 one task.  Each card's timeline is therefore cut into slices of
-``RuleConfig.split_ms``; the window runs per ``(card, slice)``.  Rule 2 only
-looks back one frequency window, so the events of the last window before a
-slice are copied into it as read-only context.  Rule 3 may look back
-arbitrarily far; the latest located event of every earlier slice is carried in
-through a small per-slice summary that is joined back.  The result is exactly
-that of one window per card, with one shuffle of the events.
+``RuleConfig.split_ms``; the window runs per ``(card, slice)``.  The rules look
+back no further than their own time windows, so the events of the longest window
+before a slice are copied into it as read-only context.  The result is exactly
+that of one window per card, with one shuffle of the events and no join.
+
+Where the previous located event counts at any age, the latest one of every earlier
+slice is carried in through a per-slice summary that is joined back.
 """
 
 from __future__ import annotations
@@ -49,6 +50,7 @@ def attach_history(
     window_events_ms: int | None = None,
     dedupe_on: Sequence[str] | None = None,
     seed_locations: DataFrame | None = None,
+    carry_in: bool = True,
 ) -> DataFrame:
     """Adds per-event history columns.
 
@@ -56,7 +58,9 @@ def attach_history(
     Exact whenever that event is at most ``context_ms`` older (the default is
     the frequency window), which is all rule 2 needs; null otherwise.
     ``_prev``: struct ``(t, lat, lon)`` of the latest earlier located event of
-    the card, exact at any age; null for events that are not located.
+    the card; null for events that are not located.  It is exact at any age, or
+    without ``carry_in`` whenever it is at most ``context_ms`` older; then a missing
+    or older one means that there is none so close.
     ``_window_events`` (when ``window_events_ms`` is given): events of the card
     at or before this one with a clock of at least ``t - window_events_ms``.
     ``dedupe_on``: columns whose repeated values are copies of one event;
@@ -93,7 +97,7 @@ def attach_history(
 
     order_cols = [F.col(c) for c in order]
     w = Window.partitionBy(key, "_s").orderBy(t, *order_cols)
-    own_loc = F.when(F.col("_located") & ~F.col("_ctx"), F.struct(t.alias("t"), lat.alias("lat"), lon.alias("lon")))
+    own_loc = F.when(F.col("_located") & (~F.col("_ctx") if carry_in else F.lit(True)), F.struct(t.alias("t"), lat.alias("lat"), lon.alias("lon")))
     h = x.withColumn("_prev_in", F.last(own_loc, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)))
     for k in lags:
         if k > 0:
@@ -105,6 +109,10 @@ def attach_history(
         before = F.count(F.lit(1)).over(w_t.rangeBetween(Window.unboundedPreceding, -(int(window_events_ms) + 1)))
         h = h.withColumn("_window_events", F.row_number().over(w) - before)
 
+    if not carry_in:
+        out = h.where(~F.col("_ctx") & not_seed).withColumn("_prev", F.when(F.col("_located"), F.col("_prev_in")))
+        return out.drop(*_HELPERS, *(["_seed"] if seeded else []))
+
     # Latest located event of each slice, aggregated before its shuffle (map-side
     # partial maxima), then carried forward over the card's slices.
     last_of_slice = (
@@ -185,8 +193,9 @@ def score_events(
     defaults (0.0 and 1e12) standing in for nulls; the columns are kept as they are.
     """
     lags = [cfg.freq_threshold - 1] if cfg.freq_on else []
-    ctx = max(cfg.freq_window_ms if cfg.freq_on else 0, 0)
-    h = attach_history(events, cfg, key, clock, order, lags=lags, context_ms=ctx, dedupe_on=dedupe_on, seed_locations=seed_locations)
+    seeded = seed_locations is not None
+    ctx = max(cfg.freq_window_ms if cfg.freq_on else 0, cfg.loc_window_ms if cfg.loc_on and not seeded else 0)
+    h = attach_history(events, cfg, key, clock, order, lags=lags, context_ms=ctx, dedupe_on=dedupe_on, seed_locations=seed_locations, carry_in=seeded)
     hv = high_value(
         F.coalesce(F.col("transaction_value"), F.lit(DEFAULT_VALUE)),
         F.coalesce(F.col("spending_limit"), F.lit(DEFAULT_LIMIT)),
@@ -243,7 +252,7 @@ def card_travel(history: DataFrame, cfg: RuleConfig = RuleConfig()) -> DataFrame
 def flag_location_change(history: DataFrame, cfg: RuleConfig = RuleConfig()) -> DataFrame:
     """Rule 3 per history row: at least ``loc_distance_km`` within ``loc_window_min`` of the previous located event."""
     events = history_events(history)
-    h = attach_history(events, cfg, "card_key", "producer_ts_ms", ["seq"], context_ms=0)
+    h = attach_history(events, cfg, "card_key", "producer_ts_ms", ["seq"], context_ms=cfg.loc_window_ms if cfg.loc_on else 0, carry_in=False)
     return h.select("seq", location_flag("producer_ts_ms", cfg.loc_distance_km, cfg.loc_window_ms).alias("location_change"))
 
 

@@ -32,9 +32,9 @@ SWEEP_GRID = tuple(
 def parameter_sweep(history: DataFrame, grid: Sequence[tuple] = SWEEP_GRID, split_ms: int = RuleConfig().split_ms) -> DataFrame:
     events = history_events(history)
     lags = sorted({n - 1 for n, w, _, _ in grid if n > 0 and w > 0})
-    context = max([w * 1000 for n, w, _, _ in grid if n > 0 and w > 0] or [0])
+    context = max([0, *(w * 1000 for n, w, _, _ in grid if n > 0 and w > 0), *(m * 60_000 for _, _, d, m in grid if d > 0 and m > 0)])
     base = RuleConfig(split_ms=split_ms)
-    h = attach_history(events, base, "card_key", "producer_ts_ms", ["seq"], lags=lags, context_ms=context)
+    h = attach_history(events, base, "card_key", "producer_ts_ms", ["seq"], lags=lags, context_ms=context, carry_in=False)
     # Distance and gap are computed here once, not again for each setting.
     h = h.withColumns(travel_columns("producer_ts_ms"))
     hv = high_value(

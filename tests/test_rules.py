@@ -145,4 +145,4 @@ def test_batch_plan_has_no_python_and_one_event_shuffle(spark, sf001):
     df = R.score_transactions(read_table(spark, sf001, "txn_history"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("hashpartitioning(card_key") >= 1
+    assert plan.count("Exchange ") == 1 and "hashpartitioning(card_key" in plan and "Join" not in plan
