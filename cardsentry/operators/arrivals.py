@@ -22,10 +22,12 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardsentry.config import DEFAULT_LIMIT, DEFAULT_VALUE, RuleConfig
 from cardsentry.functions.geo import haversine_km
 from cardsentry.functions.verdict import high_value, verdict_columns
+from cardsentry.operators.layers import Table, is_saved, layers_of, next_version, read_layers, save_layers
 from cardsentry.operators.state import KEEP, last_items
 from cardsentry.schemas import CARD_STATE
 from cardsentry.session import is_written, remove_folder
@@ -33,8 +35,7 @@ from cardsentry.session import is_written, remove_folder
 BLOCK = 1 << 14  # offsets whose events of one card are judged together
 BEFORE_ALL = -(2**62)  # block number of the saved state
 MOST_BROADCAST = 2000  # offset maps of 4 KB each
-
-OFFSETS = "msg_partition int, bucket bigint, bits binary"
+MOST_KEY_BYTES = 16 << 20  # of card keys that are broadcast
 
 
 # ---------------------------------------------------------------- which messages are new
@@ -57,11 +58,11 @@ def merged_offsets(*maps: DataFrame) -> DataFrame:
 def unread(messages: DataFrame, read: DataFrame) -> DataFrame:
     """Messages whose partition and offset are not among those ``read``.
 
-    Copies within ``messages`` stay.  Only maps that the messages touch are compared; as a rule
+    Copies within ``messages`` stay, and ``read`` may have several maps of one place.  Only maps that the messages touch are compared; as a rule
     few are, and then they are broadcast.
     """
     touched = messages.select(_partition(messages).alias("msg_partition"), F.bitmap_bucket_number("msg_offset").alias("bucket")).distinct()
-    read = read.join(touched, ["msg_partition", "bucket"], "left_semi")
+    read = merged_offsets(read.join(touched, ["msg_partition", "bucket"], "left_semi"))
     few = read.select("bucket").limit(MOST_BROADCAST + 1).count()
     if not few:
         return messages
@@ -138,7 +139,7 @@ def linked_blocks(history: DataFrame, saved: DataFrame, keep: int) -> DataFrame:
 
 
 def card_states(links: DataFrame) -> DataFrame:
-    """The state of every card after its last block, as the next run needs it."""
+    """The state of each card after its last block, as the next run needs it."""
     return links.where("last").select(
         "card_key",
         F.array_join(F.transform("clocks", lambda t: t.cast("string")), ",").alias("recent_ts_ms"),
@@ -181,11 +182,21 @@ def with_verdict(rules: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- runs
 
 
-def saved_state(spark: SparkSession, folder: str | None) -> tuple[DataFrame, DataFrame]:
-    """Card states and offsets read, as saved by the run before; both empty at the very start."""
-    if folder is None:
-        return spark.createDataFrame([], CARD_STATE), spark.createDataFrame([], OFFSETS)
-    return spark.read.schema(CARD_STATE).parquet(f"{folder}/cards"), spark.read.schema(OFFSETS).parquet(f"{folder}/offsets")
+def newest(cards: DataFrame) -> DataFrame:
+    """The latest state of each card."""
+    state = F.struct(*(c for c in cards.columns if c != "card_key"))
+    return cards.groupBy("card_key").agg(F.max_by(state, "version").alias("_state")).select("card_key", "_state.*")
+
+
+CARDS = Table(T.StructType([*CARD_STATE.fields, T.StructField("version", T.LongType())]), newest)
+OFFSETS = Table("msg_partition int, bucket bigint, bits binary", merged_offsets)
+
+
+def states_of(history: DataFrame, cards: DataFrame) -> DataFrame:
+    """The latest states of those cards that have events in ``history``; others are read past, not shuffled."""
+    keys = history.where("_ends").select("card_key").distinct()
+    size = keys.agg(F.sum(F.octet_length("card_key") + 16)).first()[0] or 0
+    return newest(cards.join(F.broadcast(keys) if size <= MOST_KEY_BYTES else keys, "card_key", "left_semi"))
 
 
 def score_new_messages(
@@ -206,19 +217,21 @@ def score_new_messages(
     has written in full; a finished one is not repeated.
     """
     spark, keep = messages.sparkSession, max(KEEP, cfg.freq_threshold - 1)
-    if is_written(spark, f"{after}/offsets"):
+    if is_saved(spark, after):
         return
-    cards, read = saved_state(spark, before)
-    made = not is_written(spark, f"{after}/history")
-    if made:
+    layers = layers_of(spark, before)
+    if not is_written(spark, f"{after}/history"):
         times = {"arrival": F.unix_millis("msg_ts"), "event": F.col("producer_ts_ms"), "processing": F.unix_millis(F.current_timestamp())}
-        new = unread(messages, read) if before else messages
+        new = unread(messages, read_layers(spark, layers, "offsets", OFFSETS)) if layers else messages
         within_blocks(to_events(new), times[clock], keep, block).write.mode("overwrite").parquet(f"{after}/history")
     history = spark.read.parquet(f"{after}/history")
-    links = linked_blocks(history, cards, keep)
+    cards = states_of(history, read_layers(spark, layers, "cards", CARDS))
+    linked_blocks(history, cards, keep).write.mode("overwrite").parquet(f"{after}/links")
+    links = spark.read.parquet(f"{after}/links")
     if not is_written(spark, scored_path):
         with_verdict(judged(history, links, cfg)).write.mode("overwrite").parquet(scored_path)
-    card_states(links).write.mode("overwrite").parquet(f"{after}/cards")
-    merged_offsets(read, offsets_of(messages)).write.mode("overwrite").parquet(f"{after}/offsets")
-    if made:
-        remove_folder(spark, f"{after}/history")
+    card_states(links).withColumn("version", F.lit(next_version(layers)).cast("long")).write.mode("overwrite").parquet(f"{after}/changed/cards")
+    offsets_of(messages).write.mode("overwrite").parquet(f"{after}/changed/offsets")
+    save_layers(spark, layers, after, {"cards": CARDS, "offsets": OFFSETS})
+    for name in ("history", "links"):
+        remove_folder(spark, f"{after}/{name}")

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.config import RuleConfig
-from cardsentry.operators.arrivals import score_new_messages
+from cardsentry.operators.arrivals import OFFSETS, merged_offsets, score_new_messages
 from cardsentry.operators.decode import decode_transactions
+from cardsentry.operators.layers import layers_of, read_layers
 from cardsentry.operators.scored import with_id
 from cardsentry.operators.upsert import upsert_scored
 from cardsentry.schemas import RESULT_STORE
@@ -35,7 +36,8 @@ def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def _offsets_read(spark: SparkSession, run: str | None) -> int:
     if run is None:
         return 0
-    return spark.read.parquet(f"{run}/state/offsets").agg(F.sum(F.bitmap_count("bits"))).first()[0] or 0
+    maps = read_layers(spark, layers_of(spark, f"{run}/state"), "offsets", OFFSETS)
+    return merged_offsets(maps).agg(F.sum(F.bitmap_count("bits"))).first()[0] or 0
 
 
 def run_day(spark: SparkSession, messages: DataFrame, stored: DataFrame, folder: str, day: dt.date, cfg: RuleConfig, now_ms: int) -> Row:

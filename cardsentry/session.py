@@ -50,6 +50,12 @@ def is_written(spark: SparkSession, path: str) -> bool:
     return files.exists(where)
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files below a folder."""
+    files, where = _file_system(spark, path)
+    return files.getContentSummary(where).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     files, where = _file_system(spark, path)
     files.mkdirs(where)

@@ -1,7 +1,7 @@
 """Landing a topic's messages once each, however often and late copies of them come.
 
 Which offsets were landed is kept as one bit per offset beside the query's checkpoint, not
-as a row of state per message.
+as a row of state per message, and each micro-batch writes only the bits of its own messages.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsentry.operators.arrivals import OFFSETS, merged_offsets, offsets_of, unread
-from cardsentry.session import is_written, make_folder, remove_folder
+from cardsentry.operators.arrivals import OFFSETS, offsets_of, unread
+from cardsentry.operators.layers import drop_unused, is_saved, layers_of, read_layers, save_layers
+from cardsentry.session import is_written, make_folder
 from cardsentry.sources.topics import distinct_messages
 
 
@@ -23,14 +24,15 @@ def start_landing(messages: DataFrame, change: Callable[[DataFrame], DataFrame],
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark, here = batch.sparkSession, f"{home}/{batch_id}"
-        if is_written(spark, here):
+        if is_saved(spark, here):
             return
-        read = spark.read.schema(OFFSETS).parquet(f"{home}/{batch_id - 1}") if batch_id else spark.createDataFrame([], OFFSETS)
+        layers = layers_of(spark, f"{home}/{batch_id - 1}" if batch_id else None)
         if not is_written(spark, f"{sink_path}/{batch_id}"):
-            change(distinct_messages(unread(batch, read))).write.mode("overwrite").parquet(f"{sink_path}/{batch_id}")
-        merged_offsets(read, offsets_of(batch)).write.mode("overwrite").parquet(here)
+            new = unread(batch, read_layers(spark, layers, "offsets", OFFSETS)) if layers else batch
+            change(distinct_messages(new)).write.mode("overwrite").parquet(f"{sink_path}/{batch_id}")
+        offsets_of(batch).write.mode("overwrite").parquet(f"{here}/changed/offsets")
+        save_layers(spark, layers, here, {"offsets": OFFSETS})
         made.append(here)
-        if len(made) > 2:
-            remove_folder(spark, made.pop(0))
+        drop_unused(spark, made, here)
 
     return messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -22,7 +22,8 @@ from cardsentry.config import RuleConfig
 from cardsentry.operators.arrivals import score_new_messages
 from cardsentry.operators.decode import decode_transactions
 from cardsentry.operators.encode import scored_json
-from cardsentry.session import make_folder, remove_folder
+from cardsentry.operators.layers import drop_unused
+from cardsentry.session import make_folder
 
 SCORED_SINK_SCHEMA = T.StructType(
     [
@@ -81,8 +82,8 @@ def start_runs(
 ) -> StreamingQuery:
     """Score every micro-batch from the state that the one before it saved.
 
-    State lies beside the query's checkpoint, one folder per micro-batch; those that this run made
-    and no longer needs are removed.
+    State lies beside the query's checkpoint.  Each micro-batch adds a folder with the cards and
+    offsets that it changed; folders that this run made and no longer needs are removed.
     """
     make_folder(messages.sparkSession, sink_path)
     home, name = f"{checkpoint}/cards", hashlib.blake2b(checkpoint.encode(), digest_size=8).hexdigest()
@@ -92,8 +93,7 @@ def start_runs(
         before = f"{home}/{batch_id - 1}" if batch_id else None
         score_new_messages(batch, to_events, before, f"{home}/{batch_id}", f"{sink_path}/{name}-{batch_id}", cfg, clock)
         made.append(f"{home}/{batch_id}")
-        if len(made) > 2:
-            remove_folder(batch.sparkSession, made.pop(0))
+        drop_unused(batch.sparkSession, made, made[-1])
 
     writer = messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
