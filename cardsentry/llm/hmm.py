@@ -39,6 +39,18 @@ def log_likelihood(model: Model, symbols: np.ndarray, first: np.ndarray, lengths
     return total
 
 
+def segments(first: np.ndarray, lengths: np.ndarray, size: int, lead: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut sequences into parts of at most ``size`` symbols: their first positions, lengths and leads.
+
+    Each part but a sequence's first begins with the ``lead`` symbols before it, which tell
+    the state it starts in.
+    """
+    parts = (lengths + size - 1) // size
+    nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    leads = np.where(nth > 0, lead, 0)
+    return np.repeat(first, parts) + nth * size - leads, np.minimum(np.repeat(lengths, parts) - nth * size, size) + leads, leads
+
+
 class Counts(NamedTuple):
     """Expected counts of one pass: starts, moves, and emissions per symbol and state."""
 
@@ -47,10 +59,14 @@ class Counts(NamedTuple):
     emit: np.ndarray
 
 
-def expected_counts(model: Model, symbols: np.ndarray, first: np.ndarray, lengths: np.ndarray) -> Counts:
-    """Forward and backward recursion over all sequences (the expectation step of Baum-Welch)."""
+def expected_counts(model: Model, symbols: np.ndarray, first: np.ndarray, lengths: np.ndarray, leads: np.ndarray) -> Counts:
+    """Forward and backward recursion over all sequences (the expectation step of Baum-Welch).
+
+    The first ``leads`` symbols of a sequence are read, but not counted.
+    """
     order, active = by_length(lengths)
-    first, k = first[order], len(model.start)
+    first, leads, k = first[order], leads[order], len(model.start)
+    longest = int(leads.max(initial=0))
     steps = np.concatenate([[0], np.cumsum(active)]).astype(np.int64)
     seen = np.empty(int(steps[-1]), dtype=np.int64)
     ahead = np.empty((len(seen), k), dtype=np.float32)
@@ -68,10 +84,11 @@ def expected_counts(model: Model, symbols: np.ndarray, first: np.ndarray, length
         at, n = slice(steps[t], steps[t + 1]), int(active[t])
         back = np.concatenate([back, np.ones((n - len(back), k), dtype=np.float32)])
         here = ahead[at] * back
+        counted = (leads[:n] <= t)[:, None] if t < longest else np.True_
         if t:
             back = back * model.emit[seen[at]] / scale[at, None]
-            move += ahead[steps[t - 1] : steps[t - 1] + n].T @ back
+            move += ahead[steps[t - 1] : steps[t - 1] + n].T @ (back * counted)
             back = back @ model.move.T
-        ahead[at] = here
+        ahead[at] = here * counted
     emit = np.stack([np.bincount(seen, weights=ahead[:, j], minlength=len(model.emit)) for j in range(k)], axis=1)
     return Counts(ahead[: steps[1]].sum(axis=0, dtype=np.float64) if len(active) else np.zeros(k), move * model.move, emit)

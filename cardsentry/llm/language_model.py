@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm.hmm import Model, expected_counts, log_likelihood
+from cardsentry.llm.hmm import Model, expected_counts, log_likelihood, segments
 from cardsentry.llm.tables import landed
 from cardsentry.llm.words import split_words, text_chunks
 
@@ -108,8 +108,12 @@ def fitted(counts: tuple[np.ndarray, np.ndarray, np.ndarray], share: np.ndarray)
     return Model(((start + 1) / (start + 1).sum()).astype(np.float32), move.astype(np.float32), emit.astype(np.float32))
 
 
-def train(texts: DataFrame, known: Known, share: np.ndarray, states: int, rounds: int, segment: int = 512) -> Model:
-    """Baum-Welch over all texts; long texts are trained in segments of ``segment`` words."""
+def train(texts: DataFrame, known: Known, share: np.ndarray, states: int, rounds: int, segment: int = 512, lead: int = 16) -> Model:
+    """Baum-Welch over all texts.
+
+    Long texts are trained in segments of ``segment`` words.  Each takes up the state in which the
+    one before ends, as its last ``lead`` words tell it, so every move between words counts once.
+    """
     spark, size = texts.sparkSession, len(share)
     noise = np.exp(np.random.default_rng(5).normal(0, 1.0, (size, states)))
     model = fitted((np.ones(states), np.full((states, states), 1.0) + 30 * states * np.eye(states), noise * share[:, None] * 1e6), share)
@@ -123,9 +127,7 @@ def train(texts: DataFrame, known: Known, share: np.ndarray, states: int, rounds
                 for _, data, offsets in text_chunks(batch.column(0), 1 << 22):
                     row, words = word_ids(data, offsets)
                     symbols, first, lengths = with_ends(symbols_of(known, words)[0], row, len(offsets) - 1)
-                    parts = (lengths + segment - 1) // segment
-                    nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-                    got = expected_counts(model, symbols, np.repeat(first, parts) + nth * segment, np.minimum(np.repeat(lengths, parts) - nth * segment, segment))
+                    got = expected_counts(model, symbols, *segments(first, lengths, segment, lead))
                     start, move, emit = start + got.start, move + got.move, emit + got.emit
             table = np.concatenate([start[None], move, emit])
             used = np.flatnonzero(table.any(axis=1))
