@@ -56,8 +56,12 @@ def history_json(history: DataFrame) -> DataFrame:
 
 
 def keyed_layout(messages: DataFrame, partitions: int | None = None, order: tuple = ("producer_ts_ms", "seq")) -> DataFrame:
-    """Cluster messages by key (a card's messages in one partition), ordered within it."""
-    clustered = messages.repartition(partitions, "msg_key") if partitions else messages.repartition("msg_key")
+    """Cluster messages by key (a card's messages in one partition), ordered within it.
+
+    Messages without a key have no order to keep, so they are spread over all partitions.
+    """
+    by = ["msg_key", F.when(F.col("msg_key").isNull(), F.struct(*order))]
+    clustered = messages.repartition(partitions, *by) if partitions else messages.repartition(*by)
     return clustered.sortWithinPartitions(*order)
 
 
