@@ -5,7 +5,8 @@ join the open incident.  Which alerts open one therefore depends on a chain: eac
 points to the first alert after its cooldown.  The chains start at alerts with no other in
 the cooldown before them, and are followed by pointer doubling: each step doubles how far a
 pointer reaches, so a card that alerts for a whole week takes a dozen steps, and its alerts
-are spread over all tasks.
+are spread over all tasks.  The steps join alerts by shuffles only: broadcasts would send all
+pointers through the driver in every step.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def chain_links(fired: DataFrame, cooldown_ms: int) -> DataFrame:
     answer = F.last(F.when(~F.col("asks"), F.col("msg_offset")), ignorenulls=True).over(latest_first)
     heads = rows.where("_own").select(*ALERT, "head")
     nexts = rows.unionByName(asks).withColumn("next", answer).where("asks").select(*ALERT, "next")
-    return heads.join(nexts, ALERT)
+    return heads.join(nexts.hint("merge"), ALERT)
 
 
 def openings(links: DataFrame, folder: str) -> DataFrame:
@@ -54,15 +55,15 @@ def openings(links: DataFrame, folder: str) -> DataFrame:
     pointers = links.where("next is not null").select(*ALERT, "next")
     found, step = links.where("head").select(*ALERT), 0
     while True:
-        reached = found.join(pointers, ALERT).select(*CHAIN, F.col("next").alias("msg_offset"))
-        new = reached.distinct().join(found, ALERT, "left_anti")
+        reached = found.join(pointers.hint("merge"), ALERT).select(*CHAIN, F.col("next").alias("msg_offset"))
+        new = reached.distinct().join(found.hint("merge"), ALERT, "left_anti")
         new.write.parquet(f"{folder}/found-{step}")
         new = spark.read.schema(new.schema).parquet(f"{folder}/found-{step}")
         if new.isEmpty():
             return found
         found = found.unionByName(new)
         onward = pointers.select(*CHAIN, F.col("msg_offset").alias("next"), F.col("next").alias("after"))
-        pointers.join(onward, [*CHAIN, "next"]).select(*ALERT, F.col("after").alias("next")).write.parquet(f"{folder}/pointers-{step}")
+        pointers.join(onward.hint("merge"), [*CHAIN, "next"]).select(*ALERT, F.col("after").alias("next")).write.parquet(f"{folder}/pointers-{step}")
         pointers = spark.read.parquet(f"{folder}/pointers-{step}")
         step += 1
 
@@ -80,7 +81,7 @@ def incidents(scored: DataFrame, folder: str, cooldowns_ms: Mapping[str, int] =
         some, cooldown = fired.where(F.col("anomaly_type") == rule), int(cooldowns_ms[rule])
         opened = openings(chain_links(some, cooldown), f"{folder}/{rule}").withColumn("opens", F.lit(True))
         # The opening of an alert's incident is at most one cooldown older.
-        rows = in_slices(some.join(opened, ALERT, "left"), F.col("t"), SLICE_MS, cooldown)
+        rows = in_slices(some.join(opened.hint("merge"), ALERT, "left"), F.col("t"), SLICE_MS, cooldown)
         w = Window.partitionBy(*CHAIN, "_slice").orderBy("t", "msg_offset").rowsBetween(Window.unboundedPreceding, 0)
         opener = F.last(F.when(F.col("opens"), F.col("msg_offset")), ignorenulls=True).over(w)
         parts.append(rows.withColumn("first_offset", opener).where("_own").select(*fired.columns, "first_offset"))

@@ -51,6 +51,17 @@ def test_chains_of_busy_and_calm_cards(spark, workdir):
     assert len(check_incidents(spark, scored, workdir)) > 300
 
 
+def test_no_alerts_are_broadcast(spark, workdir):
+    # Made-up alerts of one card, every 50 seconds.  Any broadcast is over the limit set here.
+    rows = [("a", i, START + dt.timedelta(seconds=50 * i), "frequent_transaction,location_change", 1.0) for i in range(30)]
+    scored = spark.createDataFrame(rows, "card_key string, msg_offset bigint, msg_ts timestamp, detected_types string, transaction_value double")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        check_incidents(spark, scored, workdir)
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_incidents_of_the_topic(spark, request, tables, workdir):
     scored = score_messages(read_table(spark, request.getfixturevalue(tables), "txn_messages"), 0, keep=("msg_ts",))
