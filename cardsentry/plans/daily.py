@@ -5,6 +5,10 @@ the last run saved, upserts them into the result table and writes a line in the
 That line, one small file, names the folders of the run's state and table, so it commits
 read position, card state and table together.  A run that is cut short leaves no line, and
 the next attempt starts from the last one.  A finished run is not done again.
+
+The result table is kept in layers, too: a run merges its messages with the stored rows of the
+same transactions, and writes these merged rows only.  :func:`read_results` gives the whole
+table as any run left it.
 """
 
 from __future__ import annotations
@@ -14,17 +18,45 @@ import uuid
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardsentry.config import RuleConfig
 from cardsentry.operators.arrivals import OFFSETS, merged_offsets, score_new_messages
 from cardsentry.operators.decode import decode_transactions
-from cardsentry.operators.layers import layers_of, read_layers
+from cardsentry.operators.layers import Layer, Table, layers_of, next_version, read_layers, save_layers
 from cardsentry.operators.scored import with_id
 from cardsentry.operators.upsert import upsert_scored
 from cardsentry.schemas import RESULT_STORE
 from cardsentry.session import make_folder
 
 LEDGER = "run_date date, received bigint, rejected bigint, flagged bigint, new_rows bigint, table_rows bigint, folder string"
+MOST_BROADCAST = 1 << 17  # hashes of transaction ids
+
+
+def newest_results(rows: DataFrame) -> DataFrame:
+    """The latest row of each transaction."""
+    row = F.struct(*(c for c in rows.columns if c != "transaction_id"))
+    return rows.groupBy("transaction_id").agg(F.max_by(row, "version").alias("_row")).select("transaction_id", "_row.*")
+
+
+RESULTS = Table(T.StructType([*RESULT_STORE.fields, T.StructField("version", T.LongType())]), newest_results)
+
+
+def read_results(spark: SparkSession, run: str) -> DataFrame:
+    """The whole result table after the run whose folder the ledger names."""
+    return newest_results(read_layers(spark, layers_of(spark, f"{run}/table"), "results", RESULTS)).select(*RESULT_STORE.names)
+
+
+def stored_results(spark: SparkSession, layers: list[Layer], scored: DataFrame) -> DataFrame:
+    """The stored rows of the transactions in ``scored``.
+
+    Ids are compared by hash first.  As a rule few were stored before, so the table's rows are
+    read past, not shuffled.
+    """
+    rows, key = read_layers(spark, layers, "results", RESULTS), F.xxhash64("transaction_id").alias("_id")
+    known = scored.select(key).distinct().join(rows.select(key).hint("merge"), "_id", "left_semi")
+    few = known.count() <= MOST_BROADCAST
+    return newest_results(rows.withColumn("_id", key).join(F.broadcast(known) if few else known.hint("merge"), "_id", "left_semi").drop("_id")).select(*RESULT_STORE.names)
 
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,12 +92,16 @@ def run_day(spark: SparkSession, messages: DataFrame, stored: DataFrame, folder:
     score_new_messages(new, lambda m: decode_transactions(m, now_ms), before and f"{before}/state", f"{here}/state", f"{here}/scored", cfg)
     scored = spark.read.parquet(f"{here}/scored")
 
-    table = spark.read.schema(RESULT_STORE).parquet(f"{before}/table") if before else stored
-    upsert_scored(table, with_id(scored), now_ms).write.parquet(f"{here}/table")
-    rows, rows_before = spark.read.parquet(f"{here}/table").count(), last["table_rows"] if last else stored.count()
+    layers, new = layers_of(spark, before and f"{before}/table"), with_id(scored)
+    current = stored_results(spark, layers, new) if before else stored
+    merged = upsert_scored(current, new, now_ms).withColumn("version", F.lit(next_version(layers)).cast("long"))
+    merged.write.parquet(f"{here}/table/changed/results")
+    new_rows = spark.read.parquet(f"{here}/table/changed/results").count() - current.count()
+    rows = new_rows + (last["table_rows"] if last else stored.count())
+    save_layers(spark, layers, f"{here}/table", {"results": RESULTS})
     accepted, flagged = scored.agg(F.count(F.lit(1)), F.count_if("anomaly")).first()
     received = _offsets_read(spark, here) - _offsets_read(spark, before)
-    line = spark.createDataFrame([(day, received, received - accepted, flagged, rows - rows_before, rows, here)], LEDGER)
+    line = spark.createDataFrame([(day, received, received - accepted, flagged, new_rows, rows, here)], LEDGER)
     line.coalesce(1).write.mode("append").parquet(f"{folder}/ledger")
     return line.first()
 

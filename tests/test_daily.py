@@ -8,6 +8,8 @@ from test_late_messages import land
 
 from cardsentry.config import RuleConfig
 from cardsentry.operators.messages import score_messages
+from cardsentry.operators.scored import with_id
+from cardsentry.operators.upsert import upsert_scored
 from cardsentry.plans import daily, jobs
 from cardsentry.schemas import RESULT_STORE
 from cardsentry.sources import read_table
@@ -48,6 +50,19 @@ def test_runs_take_up_where_the_last_one_stopped(spark, tables):
     assert sorted(r.folder for r in daily.read_ledger(spark, f"{tables}/runs").collect()) == runs
 
 
+def test_a_run_writes_only_the_results_it_changes(spark, tables):
+    ledger = jobs.daily_scoring_runs(spark, tables, now_ms=0, folder=f"{tables}/runs")
+    assert ledger.count() == 3
+    runs = [r.folder for r in daily.read_ledger(spark, f"{tables}/runs").orderBy("run_date").collect()]
+    written = [spark.read.option("recursiveFileLookup", "true").schema("transaction_id string").parquet(f"{run}/table").where("transaction_id is not null") for run in runs]
+    assert [rows.count() for rows in written] == [6, 4, 1]
+    # The whole table is that of one upsert of all messages.
+    stored, scored = read_table(spark, tables, "result_store"), spark.read.parquet(*(f"{run}/scored" for run in runs))
+    whole = upsert_scored(stored, with_id(scored), 0)
+    table = daily.read_results(spark, runs[-1])
+    assert table.count() == 10 and sorted(map(str, table.collect())) == sorted(map(str, whole.collect()))
+
+
 def test_a_run_cut_short_is_done_anew_and_late_messages_are_not_lost(spark, tables, monkeypatch):
     messages, stored = read_table(spark, tables, "txn_messages"), read_table(spark, tables, "result_store")
     run = lambda day: tuple(daily.run_day(spark, messages, stored, f"{tables}/runs", dt.date(2026, 11, day), RuleConfig(), 0))[1:6]
