@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import shutil
 
 from test_late_messages import land
 
@@ -18,7 +19,7 @@ START = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
 def test_a_small_batch_leaves_most_files_untouched(spark, sf001, workdir):
     for table in ("result_store", "scored_messages"):
         os.makedirs(f"{workdir}/{table}.parquet")
-        os.link(f"{sf001}/{table}.parquet", f"{workdir}/{table}.parquet/first.parquet")
+        shutil.copyfile(f"{sf001}/{table}.parquet", f"{workdir}/{table}.parquet/first.parquet")
     run = lambda: jobs.persist_scored_stream(spark, workdir, folder=f"{workdir}/store", buckets=64)
     first = run()
     files = set(first.inputFiles())
