@@ -10,6 +10,7 @@ the counts, which are never collected; only tables of bounded size are broadcast
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -108,32 +109,59 @@ def fitted(counts: tuple[np.ndarray, np.ndarray, np.ndarray], share: np.ndarray)
     return Model(((start + 1) / (start + 1).sum()).astype(np.float32), move.astype(np.float32), emit.astype(np.float32))
 
 
+def symbol_rows(texts: DataFrame, known: Known, kind: str) -> DataFrame:
+    """The symbols of every text with its end, as numbers of type ``kind`` in one binary value."""
+    sent = texts.sparkSession.sparkContext.broadcast(known)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in text_chunks(batch.column(0), 1 << 22):
+                row, words = word_ids(data, offsets)
+                symbols, first, lengths = with_ends(symbols_of(sent.value, words)[0], row, len(offsets) - 1)
+                packed = symbols.astype(kind)
+                yield pa.RecordBatch.from_arrays([pa.array([packed[i : i + n].tobytes() for i, n in zip(first.tolist(), lengths.tolist())], pa.binary())], names=["symbols"])
+
+    return texts.select(F.col("text").cast("string")).mapInArrow(run, "symbols binary")
+
+
+def symbol_chunks(column: pa.Array, kind: str, most: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Symbols, first positions and lengths of several texts at a time, of about ``most`` symbols."""
+    rows = column.to_pylist()
+    lengths = np.array([len(x) for x in rows], dtype=np.int64) // np.dtype(kind).itemsize
+    chunk = (np.cumsum(lengths) - lengths) // most
+    cuts = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(rows)] if rows else []
+    for start, end in itertools.pairwise(cuts):
+        some = lengths[start:end]
+        yield np.frombuffer(b"".join(rows[start:end]), dtype=kind).astype(np.int64), np.cumsum(some) - some, some
+
+
 def train(texts: DataFrame, known: Known, share: np.ndarray, states: int, rounds: int, segment: int = 512, lead: int = 16) -> Model:
     """Baum-Welch over all texts.
 
     Long texts are trained in segments of ``segment`` words.  Each takes up the state in which the
     one before ends, as its last ``lead`` words tell it, so every move between words counts once.
+    Words are looked up once; the rounds read their symbols.
     """
     spark, size = texts.sparkSession, len(share)
+    kind = "<u2" if size <= 1 << 16 else "<u4"
+    sequences = landed(symbol_rows(texts, known, kind), "text_symbols")
     noise = np.exp(np.random.default_rng(5).normal(0, 1.0, (size, states)))
     model = fitted((np.ones(states), np.full((states, states), 1.0) + 30 * states * np.eye(states), noise * share[:, None] * 1e6), share)
     for _ in range(rounds):
-        sent = spark.sparkContext.broadcast((known, model))
+        sent = spark.sparkContext.broadcast(model)
 
         def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            known, model = sent.value
+            model = sent.value
             start, move, emit = np.zeros(states), np.zeros((states, states)), np.zeros((size, states))
             for batch in batches:
-                for _, data, offsets in text_chunks(batch.column(0), 1 << 22):
-                    row, words = word_ids(data, offsets)
-                    symbols, first, lengths = with_ends(symbols_of(known, words)[0], row, len(offsets) - 1)
+                for symbols, first, lengths in symbol_chunks(batch.column(0), kind):
                     got = expected_counts(model, symbols, *segments(first, lengths, segment, lead))
                     start, move, emit = start + got.start, move + got.move, emit + got.emit
             table = np.concatenate([start[None], move, emit])
             used = np.flatnonzero(table.any(axis=1))
             yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(table[used, j]) for j in range(states))], names=["at", *(f"s{j}" for j in range(states))])
 
-        rows = texts.select(F.col("text").cast("string")).mapInArrow(run, "at bigint, " + ", ".join(f"s{j} double" for j in range(states)))
+        rows = sequences.mapInArrow(run, "at bigint, " + ", ".join(f"s{j} double" for j in range(states)))
         total = np.zeros((1 + states + size, states))
         got = rows.groupBy("at").agg(*(F.sum(f"s{j}").alias(f"s{j}") for j in range(states))).toPandas()
         total[got["at"].to_numpy()] = got.iloc[:, 1:].to_numpy()

@@ -3,7 +3,9 @@
 import itertools
 
 import numpy as np
+import pyarrow as pa
 
+from cardsentry.llm import language_model
 from cardsentry.llm.hmm import Model, expected_counts, log_likelihood, segments
 
 
@@ -49,3 +51,20 @@ def test_segments_lose_no_symbol_and_no_move():
         assert np.isclose(getattr(cut, part).sum(), n, rtol=1e-5)
         assert np.abs(getattr(cut, part) - getattr(whole, part)).max() < 0.01 * n
     assert np.allclose(cut.emit.sum(axis=1), np.bincount(symbols), rtol=1e-4)
+
+
+def test_chunks_of_symbols_hold_every_text_once():
+    texts = [np.arange(n) for n in (3, 1, 700, 2, 2, 5)]
+    chunks = list(language_model.symbol_chunks(pa.array([x.astype("<u2").tobytes() for x in texts]), "<u2", most=6))
+    got = [symbols[i : i + n].tolist() for symbols, first, lengths in chunks for i, n in zip(first, lengths)]
+    assert got == [x.tolist() for x in texts] and len(chunks) == 3
+
+
+def test_training_looks_words_up_once(spark, monkeypatch):
+    looked_up = []
+    rows = language_model.symbol_rows
+    monkeypatch.setattr(language_model, "symbol_rows", lambda *a: looked_up.append(1) or rows(*a))
+    texts = spark.createDataFrame([("a b a",), ("b",)], "text string")
+    known = language_model.Known(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64))
+    model = language_model.train(texts, known, np.full(65, 1 / 65), 2, 3)
+    assert len(looked_up) == 1 and np.allclose(model.emit.sum(axis=0), 1, atol=1e-4)
